@@ -67,11 +67,13 @@ def drop_stop_words(tokens, extra: list[str] | None = None) -> Column:
 
 
 def bigrams(tokens) -> Column:
-    """Space-joined neighbouring pairs of a token list; fewer than two tokens give none."""
+    """Space-joined neighbouring pairs of a token list; fewer than two tokens give none.
+
+    Pass a materialised column: the list is read three times, never re-split per element.
+    """
     t = _col(tokens)
-    pairs = F.transform(F.slice(t, 2, F.greatest(F.size(t) - 1, F.lit(1))),
-                        lambda x, i: F.concat(F.element_at(t, i + 1), F.lit(" "), x))
-    return F.when(F.size(t) < 2, F.array().cast("array<string>")).otherwise(pairs)
+    n = F.greatest(F.size(t) - 1, F.lit(0))
+    return F.zip_with(F.slice(t, 1, n), F.slice(t, 2, n), lambda a, b: F.concat(a, F.lit(" "), b))
 
 
 def hashed_slot(term, num_slots: int) -> Column:
@@ -80,12 +82,14 @@ def hashed_slot(term, num_slots: int) -> Column:
 
 
 def hashed_counts(tokens, num_slots: int) -> Column:
-    """Term counts folded into ``num_slots`` hashed slots, as a list of doubles."""
-    slots = F.transform(_col(tokens), lambda t: hashed_slot(t, num_slots))
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(num_slots - 1)),
-        lambda s: F.size(F.filter(slots, lambda x: x == s)).cast("double"),
-    )
+    """Term counts folded into ``num_slots`` hashed slots, as a list of doubles (one pass over the tokens)."""
+    zero = F.array_repeat(F.lit(0.0), num_slots)
+
+    def add(acc, term):
+        slot = hashed_slot(term, num_slots)
+        return F.transform(acc, lambda v, i: F.when(i == slot, v + F.lit(1.0)).otherwise(v))
+
+    return F.aggregate(_col(tokens), zero, add)
 
 
 def non_space_runs(text) -> Column:
