@@ -214,3 +214,12 @@ SELECT event_type, count(*)::BIGINT AS n FROM (
   FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL AND event_type IS NOT NULL
 ) WHERE rn = 1 GROUP BY event_type
 """
+
+
+PRODUCT_TOTAL_UPSERT_SQL = """
+WITH f AS (SELECT l_partkey AS prod_id, sum(l_quantity) AS s FROM lineitem
+           WHERE l_partkey IS NOT NULL AND l_quantity IS NOT NULL GROUP BY l_partkey),
+t AS (SELECT p_partkey AS prod_id, 0.0::DOUBLE AS sale_count FROM part)
+SELECT coalesce(t.prod_id, f.prod_id) AS prod_id, coalesce(f.s, t.sale_count)::DOUBLE AS sale_count
+FROM t FULL OUTER JOIN f ON t.prod_id = f.prod_id
+"""

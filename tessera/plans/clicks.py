@@ -214,3 +214,12 @@ def bag_union(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.lit("ab_observations").alias("source"), F.col("obs_id").alias("id"), F.col("observed_at").alias("ts")),
     ]
     return union_all(parts)
+
+
+LATE_ARRIVAL_AUDIT_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, arrival_ts) AS hour_start, count(*)::BIGINT AS rows,
+       count(DISTINCT view_id)::BIGINT AS views, (count(*) - count(DISTINCT view_id))::BIGINT AS redelivered,
+       count(DISTINCT CASE WHEN epoch_us(arrival_ts) - epoch_us(view_ts) > 30000000 THEN view_id END)::BIGINT AS late,
+       max((epoch_us(arrival_ts) - epoch_us(view_ts)) / 1e6) AS max_delay_s
+FROM page_views GROUP BY 1
+"""

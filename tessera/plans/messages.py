@@ -285,3 +285,15 @@ def post_union_grep(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = hits.groupBy(tumbling_start("t", 1).alias("batch_start")).agg(F.count(F.lit(1)).alias("n"))
     run_updates(counts, sink, checkpoint)
     return latest_updates(spark, sink, ["batch_start"])
+
+
+GROUP_VALUE_LISTS_SQL = """
+SELECT msg_key, kafka_partition, count(*)::BIGINT AS n, list_sort(list(kafka_offset)) AS offsets
+FROM (SELECT DISTINCT topic, kafka_partition, kafka_offset, msg_key FROM inbound_messages)
+GROUP BY msg_key, kafka_partition
+"""
+
+RECOMMENDATION_LIST_FORMAT_SQL = """
+SELECT item_id, '1793664000000:' || string_agg(candidate_id::VARCHAR, '{/c}' ORDER BY score DESC, candidate_id) AS text
+FROM item_scores GROUP BY item_id
+"""

@@ -220,3 +220,11 @@ def distinct_user_sketch(spark: SparkSession, tables_dir: str) -> DataFrame:
         "batch_start", F.col("exact").cast("long").alias("exact"), estimate.cast("long").alias("estimate"),
         ((estimate / F.col("exact") - 1) * 100).cast("double").alias("error_pct"),
     )
+
+
+TOP_K_COUNTS_SQL = """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY n DESC, user_id)::INT AS rank, user_id, n FROM (
+    SELECT user_id, count(*)::BIGINT AS n FROM (SELECT DISTINCT ON (post_id) * FROM short_posts) GROUP BY user_id))
+WHERE rank <= 10
+"""
