@@ -76,22 +76,6 @@ def bigrams(tokens) -> Column:
     return F.zip_with(F.slice(t, 1, n), F.slice(t, 2, n), lambda a, b: F.concat(a, F.lit(" "), b))
 
 
-def hashed_slot(term, num_slots: int) -> Column:
-    """Slot of a term: MurmurHash3 x86 32-bit of its UTF-8 bytes, seed 42, non-negative modulo."""
-    return F.pmod(F.hash(_col(term)), F.lit(num_slots))
-
-
-def hashed_counts(tokens, num_slots: int) -> Column:
-    """Term counts folded into ``num_slots`` hashed slots, as a list of doubles (one pass over the tokens)."""
-    zero = F.array_repeat(F.lit(0.0), num_slots)
-
-    def add(acc, term):
-        slot = hashed_slot(term, num_slots)
-        return F.transform(acc, lambda v, i: F.when(i == slot, v + F.lit(1.0)).otherwise(v))
-
-    return F.aggregate(_col(tokens), zero, add)
-
-
 def non_space_runs(text) -> Column:
     """Number of maximal runs of characters other than space, tab, CR and LF."""
     return F.size(F.regexp_extract_all(_col(text), F.lit("[^ \\t\\r\\n]+"), 0))

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import PCA, RFormula, SQLTransformer, StringIndexer, Word2Vec
+from pyspark.ml.feature import PCA, HashingTF, RFormula, SQLTransformer, StringIndexer, Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import (
-    bigrams, drop_stop_words, hashed_counts, whitespace_tokens, word_char_tokens,
+    bigrams, drop_stop_words, whitespace_tokens, word_char_tokens,
 )
 from tessera.operators.stats import full_vectors
 from tessera.session import bounded_broadcast, read_table, work_dir
@@ -58,10 +58,16 @@ def word_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokens.select("doc_id", bigrams("tokens").alias("ngrams"))
 
 
+def hashed_counts(tokens: DataFrame, column: str, slots: int, out: str = "counts") -> DataFrame:
+    """Term counts folded into hashed slots: MurmurHash3 (x86, 32-bit) of the UTF-8 bytes, seed 42."""
+    hashed = HashingTF(inputCol=column, outputCol="_hv", numFeatures=slots).transform(tokens)
+    return hashed.withColumn(out, vector_to_array("_hv")).drop("_hv")
+
+
 def hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Term counts folded into 20 hashed slots (MurmurHash3, seed 42)."""
+    """Term counts folded into 20 hashed slots."""
     tokens = _docs(spark, tables_dir).select("doc_id", whitespace_tokens("text").alias("tokens"))
-    return tokens.select("doc_id", hashed_counts("tokens", HASH_SLOTS).alias("counts"))
+    return hashed_counts(tokens, "tokens", HASH_SLOTS).select("doc_id", "counts")
 
 
 def idf_weights(counts: DataFrame, column: str, slots: int) -> list[float]:
