@@ -68,16 +68,24 @@ def label_correlation(df: DataFrame, label: str, vec: str) -> DataFrame:
 
 
 def gram_matrix(df: DataFrame, vec: str, width: int) -> tuple[np.ndarray, int]:
-    """``X^T X`` of a tall matrix of ``width`` columns and the row count, in one distributed pass."""
-    x = F.col(vec)
+    """``X^T X`` of a tall matrix of ``width`` columns and the row count, in one distributed pass.
+
+    Each row yields the products ``x_i * x_j`` (``i <= j``) as one array; the
+    entries are exploded and summed per entry with partial aggregation, so
+    every task ships one partial sum per matrix entry.
+    """
     pairs = [(i, j) for i in range(width) for j in range(i, width)]
-    aggs = [F.sum(x[i] * x[j]).alias(f"g{i}_{j}") for i, j in pairs] + [F.count(F.lit(1)).alias("_n")]
-    row = df.agg(*aggs).first()
+    left = F.array(*[F.lit(i) for i, _ in pairs])
+    right = F.array(*[F.lit(j) for _, j in pairs])
+    x = F.col(vec)
+    products = F.zip_with(left, right, lambda i, j: F.element_at(x, i + 1) * F.element_at(x, j + 1))
+    sums = df.select(F.posexplode(products).alias("k", "p")).groupBy("k").agg(F.sum("p").alias("s")).collect()
+    n = df.count()
     g = np.zeros((width, width))
-    for i, j in pairs:
-        v = row[f"g{i}_{j}"] or 0.0
-        g[i, j] = g[j, i] = v
-    return g, int(row["_n"])
+    for r in sums:
+        i, j = pairs[r["k"]]
+        g[i, j] = g[j, i] = r["s"] or 0.0
+    return g, int(n)
 
 
 def column_cosines(gram: np.ndarray) -> list[tuple[int, int, float | None]]:
@@ -94,3 +102,14 @@ def singular_values(gram: np.ndarray) -> list[float]:
     """Singular values of the matrix, largest first, from the eigenvalues of its Gram matrix."""
     eig = np.linalg.eigvalsh(gram)
     return [float(np.sqrt(max(v, 0.0))) for v in sorted(eig, reverse=True)]
+
+
+def sampled_column_similarities(df: DataFrame, vec: str, threshold: float) -> DataFrame:
+    """DIMSUM column similarities of a tall matrix (pairs ``i < j``), computed by MLlib's ``RowMatrix``."""
+    from pyspark.mllib.linalg import Vectors
+    from pyspark.mllib.linalg.distributed import RowMatrix
+
+    rows = df.select(vec).rdd.map(lambda r: Vectors.dense(r[0]))
+    sims = RowMatrix(rows).columnSimilarities(threshold).entries
+    spark = df.sparkSession
+    return spark.createDataFrame(sims.map(lambda e: (int(e.i), int(e.j), float(e.value))), "i int, j int, estimate double")

@@ -158,6 +158,13 @@ def product_total_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{target_path}/v1")
 
 
+def cells_from_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer records as sparse ``info`` cells keyed by the customer key, one per non-null column."""
+    customers = read_table(spark, tables_dir, "customer")
+    return C.to_cells(customers, F.col("c_custkey").cast("string"), "info",
+                      ["c_name", "c_nationkey", "c_acctbal", "c_mktsegment"], ts=0, seq=0)
+
+
 def cell_table_create(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create namespaces and cell tables from the declarations, drop ``archive``, report the catalog."""
     from tessera.sources.catalog import create_cell_tables, drop_cell_table, cell_catalog

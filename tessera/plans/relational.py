@@ -295,3 +295,26 @@ COLUMN_DESCRIBE_SQL = " UNION ALL ".join(
     f"min({c})::DOUBLE AS min, max({c})::DOUBLE AS max FROM lineitem"
     for c in ["l_quantity", "l_extendedprice", "l_discount"]
 )
+
+
+def _nonblank_lines(batch):
+    """Lines of each text (split at LF), numbered from 1, kept when not blank after trimming."""
+    import pandas as pd
+
+    out = []
+    for doc_id, text in zip(batch["doc_id"], batch["text"]):
+        if text is None:
+            continue
+        for i, line in enumerate(text.split("\n"), start=1):
+            trimmed = line.strip(" \t\r")
+            if trimmed:
+                out.append((doc_id, i, trimmed))
+    return pd.DataFrame(out, columns=["doc_id", "line_no", "line"])
+
+
+def flat_map_udf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A user function emitting each non-blank line of a document, with its line number."""
+    from tessera.operators.udf import flat_map
+
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return flat_map(docs, _nonblank_lines, "doc_id long, line_no int, line string")
