@@ -68,3 +68,33 @@ def watch_word_counts(spark: SparkSession, folder: str, sink: str, checkpoint: s
     stream = spark.readStream.schema("value string").option("maxFilesPerTrigger", 1).text(folder)
     run_updates(folder_word_counts(stream), sink, checkpoint)
     return latest_updates(spark, sink, ["word"])
+
+
+def custom_feed_stream(spark: SparkSession, tables_dir: str, lines_per_batch: int = 500) -> DataFrame:
+    """Stream the access-log lines through the user-written feed source and collect every line once.
+
+    Partition ends (one per log file) come from one small aggregate; the feed
+    then delivers each file's lines in order, a bounded number per batch, and
+    the sink de-duplicates nothing because offsets never overlap.
+    """
+    import json
+    import os
+
+    from tessera.sources.feeds import LineFeed
+
+    path = os.path.join(tables_dir, "weblog_lines.parquet")
+    lines = spark.read.parquet(path)
+    ends = {r["log_file"]: int(r["m"]) for r in lines.groupBy("log_file").agg(F.max("line_no").alias("m")).collect()}
+    spark.dataSource.register(LineFeed)
+    base = work_dir(spark, "line-feed")
+    stream = (
+        spark.readStream.format("line_feed").option("path", path).option("ends", json.dumps(ends))
+        .option("progress", f"{base}/progress").option("linesPerBatch", str(lines_per_batch)).load()
+    )
+    query = (
+        stream.writeStream.format("parquet").option("path", f"{base}/out").option("checkpointLocation", f"{base}/checkpoint")
+        .trigger(processingTime="0 seconds").start()
+    )
+    query.processAllAvailable()
+    query.stop()
+    return spark.read.parquet(f"{base}/out")
