@@ -227,7 +227,7 @@ class ZeroWeightModel(Model, _ZeroParams, DefaultParamsReadable, DefaultParamsWr
 
     def _transform(self, df: DataFrame) -> DataFrame:
         m = dot(self.getOrDefault(self.weights))
-        return df.withColumn("raw", F.array(-m, m)).withColumn("prediction", (m > 0).cast("int"))
+        return df.withColumn("raw", F.array(F.lit(0.0) - m, m)).withColumn("prediction", (m > 0).cast("int"))
 
 
 class ZeroWeightEstimator(Estimator, _ZeroParams, DefaultParamsReadable, DefaultParamsWritable):

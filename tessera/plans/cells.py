@@ -230,3 +230,65 @@ t AS (SELECT p_partkey AS prod_id, 0.0::DOUBLE AS sale_count FROM part)
 SELECT coalesce(t.prod_id, f.prod_id) AS prod_id, coalesce(f.s, t.sale_count)::DOUBLE AS sale_count
 FROM t FULL OUTER JOIN f ON t.prod_id = f.prod_id
 """
+
+
+# Current cells of every table in SQL: valid visible puts, newest by (cell_ts, mutation_id).
+CURRENT_CELLS_SQL = """
+WITH puts AS (
+  SELECT m.* FROM cell_mutations m
+  JOIN (SELECT DISTINCT table_name, family FROM cell_schemas) s
+    ON m.table_name = s.table_name AND m.family = s.family
+  WHERE m.kind = 'put' AND m.qualifier IS NOT NULL),
+rd AS (SELECT table_name, row_key, max(cell_ts) AS t FROM cell_mutations WHERE kind = 'delete_row' GROUP BY 1, 2),
+fd AS (SELECT table_name, row_key, family, max(cell_ts) AS t FROM cell_mutations
+       WHERE kind = 'delete_family' AND family IS NOT NULL GROUP BY 1, 2, 3),
+vis AS (
+  SELECT p.* FROM puts p
+  LEFT JOIN rd ON rd.table_name = p.table_name AND rd.row_key = p.row_key
+  LEFT JOIN fd ON fd.table_name = p.table_name AND fd.row_key = p.row_key AND fd.family = p.family
+  WHERE (rd.t IS NULL OR p.cell_ts > rd.t) AND (fd.t IS NULL OR p.cell_ts > fd.t)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY table_name, row_key, family, qualifier
+                               ORDER BY cell_ts DESC, mutation_id DESC) AS rn FROM vis)
+SELECT table_name, row_key, family, qualifier, cell_ts, cell_value AS value FROM ranked WHERE rn = 1
+"""
+
+CELL_MUTATIONS_APPLY_SQL = CURRENT_CELLS_SQL
+
+CELL_COLUMN_SCAN_SQL = f"""
+SELECT row_key, cell_ts, value FROM ({CURRENT_CELLS_SQL})
+WHERE table_name = 'scores' AND family = 'course' AND qualifier = 'math'
+"""
+
+CELL_ROW_COUNT_SQL = f"""
+SELECT t.table_name, coalesce(c.rows, 0)::BIGINT AS rows
+FROM (SELECT DISTINCT table_name FROM cell_schemas) t
+LEFT JOIN (SELECT table_name, count(DISTINCT row_key) AS rows FROM ({CURRENT_CELLS_SQL}) GROUP BY 1) c USING (table_name)
+"""
+
+CELL_COLUMN_TALLY_SQL = f"""
+SELECT value, count(*)::BIGINT AS n FROM ({CURRENT_CELLS_SQL})
+WHERE table_name = 'scores' AND family = 'grade' AND qualifier = '' GROUP BY value
+"""
+
+CELL_GET_ROWS_SQL = f"""
+SELECT row_key, family, qualifier, cell_ts, value FROM ({CURRENT_CELLS_SQL})
+WHERE table_name = 'request_cells'
+  AND row_key IN (SELECT msg_key FROM inbound_messages WHERE msg_key IS NOT NULL)
+"""
+
+CELL_FULL_SCAN_SQL = f"""
+SELECT row_number() OVER (ORDER BY table_name, row_key, family, qualifier)::BIGINT AS pos,
+       table_name, row_key, family, qualifier, cell_ts, value
+FROM ({CURRENT_CELLS_SQL})
+"""
+
+CELLS_FROM_RECORDS_SQL = """
+SELECT c_custkey::VARCHAR AS row_key, 'info' AS family, q AS qualifier, 0::BIGINT AS ts, 0::BIGINT AS seq,
+       encode(v) AS value
+FROM (
+  SELECT c_custkey, 'c_name' AS q, c_name AS v FROM customer
+  UNION ALL SELECT c_custkey, 'c_nationkey', c_nationkey::VARCHAR FROM customer
+  UNION ALL SELECT c_custkey, 'c_mktsegment', c_mktsegment FROM customer)
+WHERE v IS NOT NULL
+"""

@@ -223,3 +223,55 @@ SELECT time_bucket(INTERVAL 1 HOUR, arrival_ts) AS hour_start, count(*)::BIGINT
        max((epoch_us(arrival_ts) - epoch_us(view_ts)) / 1e6) AS max_delay_s
 FROM page_views GROUP BY 1
 """
+
+
+def _window_ends_sql(ts: str, length: int, step: int) -> str:
+    """DuckDB list of window ends (multiples of ``step`` seconds) whose window holds ``ts``."""
+    s = step * 1_000_000
+    return (f"range((epoch_us({ts}) // {s} + 1) * {s}, (epoch_us({ts}) + {length * 1_000_000}) // {s} * {s} + 1, {s})")
+
+
+PAGE_COUNTS_PER_BATCH_SQL = """
+SELECT time_bucket(INTERVAL 1 SECOND, view_ts) AS batch_start, url, count(*)::BIGINT AS n
+FROM (SELECT DISTINCT ON (view_id) * FROM page_views) GROUP BY 1, 2
+"""
+
+SLIDING_PAGE_COUNTS_SQL = f"""
+SELECT make_timestamp(e) AS window_end, url, count(*)::BIGINT AS n FROM (
+  SELECT url, unnest({_window_ends_sql('view_ts', 10, 2)}) AS e FROM (SELECT DISTINCT ON (view_id) * FROM page_views))
+GROUP BY 1, 2
+"""
+
+ACTIVE_USER_WINDOWS_SQL = f"""
+SELECT make_timestamp(e) AS window_end, count(DISTINCT user_id)::BIGINT AS users FROM (
+  SELECT user_id, unnest({_window_ends_sql('view_ts', 15, 2)}) AS e FROM page_views WHERE user_id IS NOT NULL)
+GROUP BY 1
+"""
+
+ZIP_ERROR_RATES_SQL = f"""
+SELECT make_timestamp(e) AS window_end, zip_code, count(*)::BIGINT AS views,
+       count(*) FILTER (WHERE status <> 200)::BIGINT AS errors,
+       (count(*) FILTER (WHERE status <> 200))::DOUBLE / count(*) AS rate,
+       (count(*) FILTER (WHERE status <> 200))::DOUBLE / count(*) > 0.05 AS flagged
+FROM (
+  SELECT zip_code, status, arrival_ts, unnest({_window_ends_sql('view_ts', 30, 2)}) AS e
+  FROM (SELECT DISTINCT ON (view_id) * FROM page_views) WHERE zip_code IS NOT NULL)
+WHERE epoch_us(arrival_ts) <= e + 60000000
+GROUP BY 1, 2
+"""
+
+REPLAYED_OFFSET_MOD_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 1 SECOND, arrival_ts) AS batch_start, (view_id % 10)::INT AS bucket, count(*)::BIGINT AS n
+FROM page_views GROUP BY 1, 2
+"""
+
+PAGE_VIEW_USER_JOIN_SQL = """
+SELECT v.view_id, v.view_ts, v.url, v.user_id, u.user_name
+FROM (SELECT DISTINCT ON (view_id) * FROM page_views) v JOIN site_users u ON v.user_id = u.user_id
+"""
+
+BAG_UNION_SQL = """
+SELECT 'page_views' AS source, view_id AS id, view_ts AS ts FROM page_views
+UNION ALL SELECT 'short_posts', post_id, posted_at FROM short_posts
+UNION ALL SELECT 'ab_observations', obs_id, observed_at FROM ab_observations
+"""

@@ -65,7 +65,7 @@ def watch_word_counts(spark: SparkSession, folder: str, sink: str, checkpoint: s
 
     The checkpoint records which files were read, so a restart never counts a file twice.
     """
-    stream = spark.readStream.schema("value string").option("maxFilesPerTrigger", 1).text(folder)
+    stream = spark.readStream.schema("value string").option("maxFilesPerTrigger", 1).option("lineSep", "\n").text(folder)
     run_updates(folder_word_counts(stream), sink, checkpoint)
     return latest_updates(spark, sink, ["word"])
 

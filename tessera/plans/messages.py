@@ -297,3 +297,21 @@ RECOMMENDATION_LIST_FORMAT_SQL = """
 SELECT item_id, '1793664000000:' || string_agg(candidate_id::VARCHAR, '{/c}' ORDER BY score DESC, candidate_id) AS text
 FROM item_scores GROUP BY item_id
 """
+
+
+MESSAGE_BATCH_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 2 SECOND, arrival_ts) AS batch_start, count(*)::BIGINT AS n
+FROM (SELECT DISTINCT topic, kafka_partition, kafka_offset, arrival_ts FROM inbound_messages) GROUP BY 1
+"""
+
+MESSAGE_DEDUP_COMPACTION_SQL = """
+SELECT DISTINCT topic, kafka_partition, kafka_offset, msg_key, msg_value, arrival_ts FROM inbound_messages
+"""
+
+POST_UNION_GREP_SQL = """
+SELECT time_bucket(INTERVAL 1 SECOND, t) AS batch_start, count(*)::BIGINT AS n FROM (
+  SELECT posted_at AS t, body AS x FROM (SELECT DISTINCT ON (post_id) * FROM short_posts)
+  UNION ALL
+  SELECT arrival_ts, msg_value FROM (SELECT DISTINCT topic, kafka_partition, kafka_offset, msg_value, arrival_ts FROM inbound_messages))
+WHERE contains(x, 'the') GROUP BY 1
+"""

@@ -228,3 +228,18 @@ SELECT * FROM (
     SELECT user_id, count(*)::BIGINT AS n FROM (SELECT DISTINCT ON (post_id) * FROM short_posts) GROUP BY user_id))
 WHERE rank <= 10
 """
+
+
+HASHTAG_EXTRACT_SQL = """
+SELECT post_id, pos::INT AS pos, tag FROM (
+  SELECT post_id, unnest(range(1, len(l) + 1)) AS pos, unnest(l) AS tag FROM (
+    SELECT post_id, CASE WHEN body = '' THEN [''] WHEN rtrim(body, ' ') = '' THEN []::VARCHAR[]
+                         ELSE string_split(rtrim(body, ' '), ' ') END AS l
+    FROM (SELECT DISTINCT ON (post_id) * FROM short_posts) WHERE body IS NOT NULL))
+WHERE starts_with(tag, '#')
+"""
+
+DISTINCT_USER_EXACT_SQL = """
+SELECT time_bucket(INTERVAL 5 SECOND, posted_at) AS batch_start, count(DISTINCT user_id)::BIGINT AS exact
+FROM short_posts WHERE user_id IS NOT NULL GROUP BY 1
+"""

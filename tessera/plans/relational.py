@@ -318,3 +318,35 @@ def flat_map_udf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return flat_map(docs, _nonblank_lines, "doc_id long, line_no int, line string")
+
+
+def _space_pieces_sql(col: str) -> str:
+    """DuckDB list of the pieces of ``col`` between single spaces, trailing empty pieces removed."""
+    return (f"CASE WHEN {col} = '' THEN [''] WHEN rtrim({col}, ' ') = '' THEN []::VARCHAR[] "
+            f"ELSE string_split(rtrim({col}, ' '), ' ') END")
+
+
+WORD_COUNTS_SQL = f"""
+SELECT word, count(*)::BIGINT AS n FROM (
+  SELECT unnest({_space_pieces_sql('text')}) AS word FROM documents WHERE text IS NOT NULL) GROUP BY word
+"""
+
+TOKEN_EXPLODE_SQL = f"""
+SELECT doc_id, unnest(range(1, len(l) + 1))::INT AS pos, unnest(l) AS token FROM (
+  SELECT doc_id, {_space_pieces_sql('text')} AS l FROM documents WHERE text IS NOT NULL)
+"""
+
+WEBLOG_STATS_SQL = r"""
+WITH p AS (
+  SELECT regexp_matches(line, '^([\d.]+) (\S+) (\S+) \[([\w\d:/]+\s[+\-]\d{4})\] "(.+?)" (\d{3}) ([\d\-]+) "([^"]+)" "([^"]+)"') AS m,
+         regexp_extract(line, '^([\d.]+) (\S+) (\S+) \[([\w\d:/]+\s[+\-]\d{4})\] "(.+?)" (\d{3}) ([\d\-]+) "([^"]+)" "([^"]+)"',
+                        ['ip', 'ident', 'usr', 't', 'req', 'st', 'b', 'ref', 'ag']) AS g
+  FROM weblog_lines),
+k AS (
+  SELECT CASE WHEN m AND g.usr NOT IN ('-', '"-"') THEN g.ip END AS ip,
+         CASE WHEN m AND g.usr NOT IN ('-', '"-"') THEN g.usr END AS "user",
+         CASE WHEN m AND g.usr NOT IN ('-', '"-"') THEN g.req END AS request,
+         CASE WHEN m AND regexp_full_match(g.b, '[0-9]+') THEN TRY_CAST(g.b AS BIGINT) END AS b
+  FROM p)
+SELECT ip, "user", request, count(*)::BIGINT AS n, coalesce(sum(b), 0)::BIGINT AS bytes FROM k GROUP BY ALL
+"""
