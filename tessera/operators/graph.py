@@ -1,9 +1,10 @@
 """Graph algorithms as DataFrame loops over edge tables ``(src, dst)``.
 
 Every loop keeps its per-round state (ranks, labels, frontier) as a DataFrame,
-checkpoints it to the shared checkpoint folder each round so plans stay small
-and a lost executor never replays earlier rounds, and fails loudly when a
-round limit is reached instead of returning a partial answer.
+persists it each round and checkpoints it to the shared checkpoint folder every
+few rounds, so plans stay small and a lost executor replays at most a few
+rounds; loops fail loudly when a round limit is reached instead of returning a
+partial answer.
 """
 
 from __future__ import annotations
@@ -13,6 +14,19 @@ from pyspark.sql import functions as F
 
 from tessera.session import cut_lineage
 
+# Rounds between lineage cuts; rounds in between are persisted (memory, spilling to disk).
+CHECKPOINT_EVERY = 3
+
+
+def _settle(df: DataFrame, round_no: int, previous: DataFrame | None = None) -> DataFrame:
+    """Persist a round's state; every few rounds write it to the checkpoint folder to cut lineage."""
+    out = cut_lineage(df) if round_no % CHECKPOINT_EVERY == 0 else df.persist()
+    if round_no % CHECKPOINT_EVERY != 0:
+        out.count()
+    if previous is not None:
+        previous.unpersist()
+    return out
+
 
 class RoundLimitExceeded(RuntimeError):
     """An iterative job did not reach its fixed point within the allowed rounds."""
@@ -44,11 +58,11 @@ def simple_link_rank(edges: DataFrame, rounds: int = 10, damping: float = 0.85)
     weighted = links.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("w"))
     weighted = weighted.repartition("src").persist()
     ranks = out.select(F.col("src").alias("vertex"), F.lit(1.0).alias("rank"))
-    for _ in range(rounds):
+    for r in range(1, rounds + 1):
         contrib = weighted.join(ranks, weighted["src"] == ranks["vertex"]).select(
             F.col("dst").alias("vertex"), (F.col("rank") * F.col("w")).alias("c"))
-        ranks = contrib.groupBy("vertex").agg((F.lit(1 - damping) + F.lit(damping) * F.sum("c")).alias("rank"))
-        ranks = cut_lineage(ranks)
+        new = contrib.groupBy("vertex").agg((F.lit(1 - damping) + F.lit(damping) * F.sum("c")).alias("rank"))
+        ranks = _settle(new, r, ranks if r > 1 else None)
     weighted.unpersist()
     return ranks
 
@@ -75,18 +89,21 @@ def pagerank(edges: DataFrame, rounds: int | None = 10, tolerance: float | None
             F.col("dst").alias("vertex")).agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
         new = verts.join(contrib, "vertex", "left").select(
             "vertex", (F.lit(1 - damping) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"))
-        new = cut_lineage(new)
         done += 1
+        new = _settle(new, done)
+        old = ranks
         if tolerance is not None:
             delta = new.join(ranks.withColumnRenamed("rank", "_old"), "vertex").agg(
                 F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
             ranks = new
+            old.unpersist()
             if delta is None or delta < tolerance:
                 break
             if done >= max_rounds:
                 raise RoundLimitExceeded(f"pagerank did not converge in {max_rounds} rounds")
         else:
             ranks = new
+            old.unpersist()
             if done >= (rounds or 0):
                 break
     weighted.unpersist()
@@ -109,14 +126,16 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     adj = undirected(edges).repartition("src").persist()
     labels = cut_lineage(vertices(edges).select("vertex", F.col("vertex").alias("component")))
     frontier = labels
-    for _ in range(max_rounds):
+    previous = None
+    for round_no in range(1, max_rounds + 1):
         msgs = adj.join(frontier, adj["src"] == frontier["vertex"]).groupBy(F.col("dst").alias("vertex")).agg(
             F.min("component").alias("_m"))
         joined = labels.join(msgs, "vertex", "left")
         improved = F.col("_m").isNotNull() & (F.col("_m") < F.col("component"))
-        updated = cut_lineage(joined.select(
+        updated = _settle(joined.select(
             "vertex", F.when(improved, F.col("_m")).otherwise(F.col("component")).alias("component"),
-            improved.alias("_changed")))
+            improved.alias("_changed")), round_no, previous)
+        previous = updated
         frontier = updated.where("_changed").select("vertex", "component")
         labels = updated.select("vertex", "component")
         if frontier.isEmpty():

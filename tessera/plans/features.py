@@ -80,7 +80,7 @@ def idf_weights(counts: DataFrame, column: str, slots: int) -> list[float]:
 
 def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashed term counts weighted by inverse document frequency."""
-    counts = hashed_term_counts(spark, tables_dir)
+    counts = hashed_term_counts(spark, tables_dir).persist()
     idf = F.array(*[F.lit(w) for w in idf_weights(counts, "counts", HASH_SLOTS)])
     return counts.select("doc_id", F.zip_with("counts", idf, lambda c, w: c * w).alias("tfidf"))
 
