@@ -141,22 +141,32 @@ def message_dedup_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trace_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every envelope of distinct ``item-trace`` records with its validity status."""
-    records = _records(spark, tables_dir, "item-trace").where(
-        F.col("msg_value").isNotNull() & (F.col("msg_value") != "")
+    """Every envelope of ``item-trace`` records with its validity status, once per record.
+
+    Envelopes are classified where the records lie; only the narrow extracted
+    rows are shuffled to drop re-delivered copies, never the full messages.
+    """
+    records = _messages(spark, tables_dir).where(
+        (F.col("topic") == "item-trace") & F.col("msg_value").isNotNull() & (F.col("msg_value") != "")
     )
-    return classify_envelopes(envelopes(records))
+    env = classify_envelopes(envelopes(records)).drop("msg_value")
+    return env.dropDuplicates([*RECORD_KEY, "pos"])
 
 
 def message_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected broker input per (topic, reason): tombstones, empty, malformed, bad pairs, unknown items."""
-    records = _records(spark, tables_dir)
+    """Rejected broker input per (topic, reason): tombstones, empty, malformed, bad pairs, unknown items.
+
+    Reasons are decided where the records lie and only rejected keys are
+    de-duplicated, so accepted traffic never crosses the network.
+    """
+    records = _messages(spark, tables_dir)
     record_reason = (
         F.when(F.col("msg_value").isNull(), F.lit("tombstone"))
         .when(F.col("msg_value") == "", F.lit("empty"))
         .when(F.col("topic") == "req-log", F.when(~_is_object("msg_value"), F.lit("malformed")))
     )
-    per_record = records.select("topic", record_reason.alias("reason")).where(F.col("reason").isNotNull())
+    per_record = records.select(*RECORD_KEY, record_reason.alias("reason")).where(F.col("reason").isNotNull())
+    per_record = per_record.dropDuplicates(RECORD_KEY).select("topic", "reason")
     items = bounded_broadcast(
         read_table(spark, tables_dir, "item_scores").select(F.col("item_id").alias("_item")).distinct()
     )
@@ -261,10 +271,18 @@ def trace_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def group_value_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All offsets per (message key, partition), sorted, with the group size; null keys form a group."""
-    records = _records(spark, tables_dir)
-    return records.groupBy("msg_key", "kafka_partition").agg(
-        F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("kafka_offset")).alias("offsets")
+    """All offsets per (message key, partition), sorted, with the group size; null keys form a group.
+
+    One grouping does both jobs: records are collected as a set of
+    ``(topic, offset)``, which drops re-delivered copies map-side before the
+    shuffle, so a hot key ships one partial set per task.
+    """
+    msgs = _messages(spark, tables_dir)
+    grouped = msgs.groupBy("msg_key", "kafka_partition").agg(
+        F.collect_set(F.struct("topic", "kafka_offset")).alias("_r"))
+    return grouped.select(
+        "msg_key", "kafka_partition", F.size("_r").cast("long").alias("n"),
+        F.sort_array(F.transform("_r", lambda r: r["kafka_offset"])).alias("offsets"),
     )
 
 

@@ -13,17 +13,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
-from tessera.session import bounded_broadcast
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+    """Whether a table folder exists, asked of the file system (no Spark job)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def merge_new_keys(batch: DataFrame, target: str, keys: list[str], partition_col: str, offset_col: str,
@@ -35,8 +32,8 @@ def merge_new_keys(batch: DataFrame, target: str, keys: list[str], partition_col
         group = [k for k in keys if k != offset_col]
         floors = fresh.groupBy(*group).agg(F.min(offset_col).alias("_floor"))
         stored = spark.read.parquet(target).select(*keys)
-        # One floor per broker (topic, partition): a small side, checked before broadcasting.
-        window = stored.join(bounded_broadcast(floors), group).where(F.col(offset_col) >= F.col("_floor"))
+        # One floor per broker (topic, partition): the side is bounded by the topic's partition count.
+        window = stored.join(F.broadcast(floors), group).where(F.col(offset_col) >= F.col("_floor"))
         fresh = fresh.join(window.select(*group, offset_col), keys, "left_anti")
     writer = fresh.write.mode("append")
     if partition_by:
@@ -65,18 +62,21 @@ def message_cells(messages: DataFrame, family: str = "title", qualifier: str = "
 
 
 def ingest_batch(batch: DataFrame, cells_path: str, quarantine_path: str, row_key=None, ts=None) -> None:
-    """Ingest one micro-batch of records: quarantine null keys, skip tombstones, merge cells."""
-    live = batch.where(F.col("msg_value").isNotNull())
+    """Ingest one micro-batch of records: quarantine null keys, skip tombstones, merge cells.
+
+    Empty batches and empty halves write nothing; one counting pass decides.
+    """
     key = row_key if row_key is not None else F.col("msg_key")
-    bad = live.where(key.isNull()).withColumn("reason", F.lit("null_key"))
-    good = live.where(key.isNotNull())
-    if not good.isEmpty():
-        cells = message_cells(good, row_key=row_key, ts=ts)
+    live = batch.where(F.col("msg_value").isNotNull()).persist()
+    counts = live.agg(F.count_if(key.isNotNull()).alias("good"), F.count_if(key.isNull()).alias("bad")).first()
+    if counts["good"]:
+        cells = message_cells(live.where(key.isNotNull()), row_key=row_key, ts=ts)
         merge_new_keys(cells, cells_path, ["kafka_partition", "seq"], "kafka_partition", "seq",
                        partition_by=["kafka_partition"])
-    if not bad.isEmpty():
-        merge_new_keys(bad.drop("reason").withColumn("reason", F.lit("null_key")), quarantine_path,
+    if counts["bad"]:
+        merge_new_keys(live.where(key.isNull()).withColumn("reason", F.lit("null_key")), quarantine_path,
                        ["topic", "kafka_partition", "kafka_offset"], "kafka_partition", "kafka_offset")
+    live.unpersist()
 
 
 def read_cells(spark: SparkSession, cells_path: str) -> DataFrame:
