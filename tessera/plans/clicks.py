@@ -14,10 +14,8 @@ from pyspark.sql.types import StringType
 
 from tessera.operators.udf import fold_by_key, map_column
 from tessera.session import bounded_broadcast, read_table, work_dir
-from tessera.streaming.panes import fold_windows, pane_counts, read_panes, run_pane_stream
-from tessera.streaming.runner import (
-    folder_stream, run_append, run_batches, stage_batches, stream_paths, table_stream, write_batch_partition,
-)
+from tessera.streaming.panes import fold_windows, read_panes, run_pane_stream
+from tessera.streaming.runner import folder_stream, run_append, stage_batches, stream_paths, table_stream
 from tessera.streaming.windows import pane_start, tumbling_start, window_ends
 
 MICROS = 1_000_000

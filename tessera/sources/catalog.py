@@ -8,7 +8,6 @@ the registry. All statements are idempotent (``IF NOT EXISTS`` / ``IF EXISTS``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 FAMILIES_PROPERTY = "cell.families"

@@ -1,5 +1,4 @@
 from pyspark.ml.feature import NGram, Tokenizer
-from pyspark.sql import functions as F
 
 from tessera.functions.text import bigrams, space_tokens, split_keep_inner, whitespace_tokens, word_char_tokens
 from tessera.plans.features import hashed_counts
