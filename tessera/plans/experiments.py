@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tessera.operators.evaluation import welch_p_value
 from tessera.session import read_table
@@ -13,7 +14,7 @@ from tessera.streaming.windows import tumbling_start
 SIGNIFICANCE = 0.05
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _student_p(t: pd.Series, df: pd.Series) -> pd.Series:
     return pd.Series([welch_p_value(a, b) for a, b in zip(t, df)])
 
