@@ -65,3 +65,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def size_shuffle_partitions(spark: SparkSession, paths: list[str], target_bytes: int = 128 * 1024 * 1024,
+                            minimum: int = 8) -> int:
+    """Set ``spark.sql.shuffle.partitions`` so each shuffle partition holds about ``target_bytes`` of input.
+
+    The input size is read from the file system (no Spark job). AQE still
+    coalesces small partitions and splits skewed ones at run time; this sets
+    the starting width so that wide jobs over large inputs do not spill.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hp.getFileSystem(conf)
+        if fs.exists(hp):
+            total += fs.getContentSummary(hp).getLength()
+    width = max(minimum, -(-total // target_bytes))
+    spark.conf.set("spark.sql.shuffle.partitions", str(width))
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_bytes))
+    return width
