@@ -62,3 +62,28 @@ def test_int_values_and_json_escape(spark):
     assert [r[0] for r in df.select(C.parse_int_value("value")).collect()] == [-12, None, None, None]
     esc = spark.createDataFrame([(bytearray(b"a\\b\x01\xff~"),)], "v binary").select(C.escape_bytes(F.col("v"))).first()[0]
     assert esc == "a\\x5Cb\\x01\\xFF~"
+
+
+def test_records_to_cells_and_back(spark):
+    # Made-up records: a null column gives no cell, numbers keep their decimal text.
+    recs = spark.createDataFrame([(1, "ann", 5, 1.5), (2, None, -3, 2.0)], "id long, name string, grade int, bal double")
+    cells = C.to_cells(recs, F.col("id").cast("string"), "info", ["name", "grade", "bal"])
+    assert cells.count() == 5
+    cur = cells.withColumnRenamed("ts", "cell_ts")
+    back = C.to_records(cur, {"grade": ("info", "grade")}).orderBy("row_key").collect()
+    assert [(r["row_key"], r["grade"]) for r in back] == [("1", 5), ("2", -3)]
+    text = C.to_records_text(cur, {"name": ("info", "name"), "bal": ("info", "bal")}).orderBy("row_key").collect()
+    assert [(r["name"], float(r["bal"])) for r in text] == [("ann", 1.5), (None, 2.0)]
+
+
+def test_json_export_orders_cells_and_escapes(spark):
+    import json
+
+    cur = spark.createDataFrame(
+        [("r1", "b", "q", 2, bytearray(b"x\x00")), ("r1", "a", "", 1, bytearray(b"plain"))],
+        "row_key string, family string, qualifier string, cell_ts long, value binary")
+    row = C.export_json(cur).first()
+    objs = [json.loads(line) for line in row["json"].split("\n")]
+    assert row["cells"] == 2
+    assert [o["columnFamily"] for o in objs] == ["a", "b"]
+    assert objs[1]["value"] == "x\\x00" and objs[0]["timestamp"] == "1" and objs[0]["type"] == "Put"
