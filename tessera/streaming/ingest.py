@@ -25,16 +25,28 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def merge_new_keys(batch: DataFrame, target: str, keys: list[str], partition_col: str, offset_col: str,
                    partition_by: list[str] | None = None) -> None:
-    """Append the rows of ``batch`` whose key is not yet in the Parquet table ``target``."""
+    """Append the rows of ``batch`` whose key is not yet in the Parquet table ``target``.
+
+    The batch's smallest offset per broker (topic, partition) -- one value per
+    partition of the topic, so a small list -- becomes a static filter on the
+    stored table. Parquet statistics and partition folders then skip all stored
+    rows older than the batch, so a merge reads only the recent tail.
+    """
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(keys)
     if _exists(spark, target):
         group = [k for k in keys if k != offset_col]
-        floors = fresh.groupBy(*group).agg(F.min(offset_col).alias("_floor"))
-        stored = spark.read.parquet(target).select(*keys)
-        # One floor per broker (topic, partition): the side is bounded by the topic's partition count.
-        window = stored.join(F.broadcast(floors), group).where(F.col(offset_col) >= F.col("_floor"))
-        fresh = fresh.join(window.select(*group, offset_col), keys, "left_anti")
+        floors = fresh.groupBy(*group).agg(F.min(offset_col).alias("_floor")).collect()
+        if not floors:
+            return
+        recent = None
+        for f in floors:
+            cond = F.col(offset_col) >= F.lit(f["_floor"])
+            for g in group:
+                cond = cond & (F.col(g) == F.lit(f[g])) if f[g] is not None else cond & F.col(g).isNull()
+            recent = cond if recent is None else recent | cond
+        stored = spark.read.parquet(target).select(*keys).where(recent)
+        fresh = fresh.join(stored, keys, "left_anti")
     writer = fresh.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
