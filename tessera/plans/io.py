@@ -9,7 +9,7 @@ from tessera.functions.text import non_space_runs, space_tokens
 from tessera.sources import files
 from tessera.sources.catalog import load_into_table
 from tessera.session import read_table, work_dir
-from tessera.streaming.runner import run_updates, latest_updates
+from tessera.streaming.runner import run_batches, write_batch_partition
 
 
 def text_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,11 +63,18 @@ def folder_word_counts(lines: DataFrame) -> DataFrame:
 def watch_word_counts(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> DataFrame:
     """Stream a watched folder of text files (files already present included) and count words.
 
-    The checkpoint records which files were read, so a restart never counts a file twice.
+    Each micro-batch writes its partial counts under its batch id (a replay
+    overwrites them), and the checkpoint records which files were read, so a
+    restart never counts a file twice; totals are summed on read.
     """
     stream = spark.readStream.schema("value string").option("maxFilesPerTrigger", 1).option("lineSep", "\n").text(folder)
-    run_updates(folder_word_counts(stream), sink, checkpoint)
-    return latest_updates(spark, sink, ["word"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(folder_word_counts(batch), sink, batch_id)
+
+    run_batches(stream, handle, checkpoint)
+    partial = spark.read.parquet(sink)
+    return partial.groupBy("word").agg(F.sum("n").cast("long").alias("n"))
 
 
 def custom_feed_stream(spark: SparkSession, tables_dir: str, lines_per_batch: int = 500) -> DataFrame:

@@ -14,9 +14,8 @@ from tessera.functions.text import space_tokens
 from tessera.functions.traces import classify_envelopes, decimal_id, envelopes
 from tessera.session import bounded_broadcast, read_table, work_dir
 from tessera.streaming.ingest import merge_new_keys
-from tessera.streaming.runner import (
-    folder_stream, latest_updates, run_append, run_batches, run_updates, stream_paths, table_stream,
-)
+from tessera.streaming.panes import fold_tumbling, read_panes, run_pane_stream
+from tessera.streaming.runner import folder_stream, run_append, run_batches, stream_paths, table_stream
 from tessera.streaming.windows import tumbling_start
 
 RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
@@ -64,9 +63,8 @@ def message_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct records per 2-second arrival batch, counted by a checkpointed stream."""
     sink, checkpoint = stream_paths(spark, "message-batch-counts")
     stream = table_stream(spark, tables_dir, "inbound_messages").dropDuplicates(RECORD_KEY)
-    counts = stream.groupBy(tumbling_start("arrival_ts", 2).alias("batch_start")).agg(F.count(F.lit(1)).alias("n"))
-    run_updates(counts, sink, checkpoint)
-    return latest_updates(spark, sink, ["batch_start"])
+    run_pane_stream(stream, "arrival_ts", [], 2, 2, sink, checkpoint)
+    return fold_tumbling(read_panes(spark, sink), [], "batch_start")
 
 
 def message_value_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,12 +75,9 @@ def message_value_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame
         .where((F.col("topic") == "req-log") & F.col("msg_value").isNotNull())
         .dropDuplicates(["kafka_partition", "kafka_offset"])
     )
-    words = stream.select(
-        tumbling_start("arrival_ts", 2).alias("batch_start"), F.explode(space_tokens("msg_value")).alias("word")
-    )
-    counts = words.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("n"))
-    run_updates(counts, sink, checkpoint)
-    return latest_updates(spark, sink, ["batch_start", "word"])
+    words = stream.select("arrival_ts", F.explode(space_tokens("msg_value")).alias("word"))
+    run_pane_stream(words, "arrival_ts", ["word"], 2, 2, sink, checkpoint)
+    return fold_tumbling(read_panes(spark, sink), ["word"], "batch_start")
 
 
 REQUEST_COLUMNS = [
@@ -300,9 +295,8 @@ def post_union_grep(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("msg_value").alias("text"), F.col("arrival_ts").alias("t"),
     )
     hits = posts.unionByName(msgs).where(F.col("text").contains("the"))
-    counts = hits.groupBy(tumbling_start("t", 1).alias("batch_start")).agg(F.count(F.lit(1)).alias("n"))
-    run_updates(counts, sink, checkpoint)
-    return latest_updates(spark, sink, ["batch_start"])
+    run_pane_stream(hits, "t", [], 1, 1, sink, checkpoint)
+    return fold_tumbling(read_panes(spark, sink), [], "batch_start")
 
 
 GROUP_VALUE_LISTS_SQL = """

@@ -47,3 +47,8 @@ def fold_windows(panes: DataFrame, keys: list[str], length: int, step: int,
 
 def read_panes(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink).drop("batch_id")
+
+
+def fold_tumbling(panes: DataFrame, keys: list[str], name: str = "batch_start") -> DataFrame:
+    """Sum per-batch pane counts of tumbling windows (pane = window) into one row per window and key."""
+    return panes.groupBy(F.col("pane").alias(name), *keys).agg(F.sum("n").cast("long").alias("n"))
