@@ -32,11 +32,17 @@ class RoundLimitExceeded(RuntimeError):
     """An iterative job did not reach its fixed point within the allowed rounds."""
 
 
-def read_edge_lines(lines: DataFrame, column: str = "value") -> DataFrame:
-    """Parse whitespace-separated ``src dst`` lines, skipping lines that start with '#'."""
+def read_edge_lines(lines: DataFrame, column: str = "value", canonical: bool = False) -> DataFrame:
+    """Parse whitespace-separated ``src dst`` lines, skipping lines that start with '#'.
+
+    With ``canonical`` every edge is oriented from the smaller to the larger id.
+    """
     body = lines.where(~F.col(column).startswith("#"))
     parts = F.split(F.trim(F.col(column)), "\\s+")
-    return body.select(parts[0].cast("long").alias("src"), parts[1].cast("long").alias("dst"))
+    edges = body.select(parts[0].cast("long").alias("src"), parts[1].cast("long").alias("dst"))
+    if canonical:
+        edges = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    return edges
 
 
 def vertices(edges: DataFrame) -> DataFrame:

@@ -105,3 +105,23 @@ def custom_feed_stream(spark: SparkSession, tables_dir: str, lines_per_batch: in
     query.processAllAvailable()
     query.stop()
     return spark.read.parquet(f"{base}/out")
+
+
+def socket_word_counts(spark: SparkSession, host: str, port: int, sink: str, checkpoint: str,
+                       trigger_seconds: int = 1):
+    """Count words per micro-batch of UTF-8 lines from a socket; each batch's counts go under its batch id.
+
+    A socket cannot replay after a restart, so this is for live demonstrations;
+    the returned query runs until stopped.
+    """
+    from tessera.sources.broker import read_socket_lines
+
+    lines = read_socket_lines(spark, host, port)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(folder_word_counts(batch), sink, batch_id)
+
+    return (
+        lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+        .trigger(processingTime=f"{trigger_seconds} seconds").start()
+    )

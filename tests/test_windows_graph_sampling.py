@@ -72,3 +72,18 @@ def test_sampling_is_repeatable_and_exact(spark):
     sizes = {r["k"]: r["count"] for r in exact.groupBy("k").count().collect()}
     assert sizes == {"0": 167, "1": 167, "2": 167}
     assert S.sample_exact(df, 100, 7, ["id"]).count() == 100
+
+
+def test_edge_lines_skip_comments_and_orient(spark):
+    # Made-up edge text: a comment, a tab separator and extra spaces.
+    lines = spark.createDataFrame([("# comment",), ("3 1",), ("2\t5",), ("  7   7 ",)], "value string")
+    assert sorted(tuple(r) for r in G.read_edge_lines(lines).collect()) == [(2, 5), (3, 1), (7, 7)]
+    assert sorted(tuple(r) for r in G.read_edge_lines(lines, canonical=True).collect()) == [(1, 3), (2, 5), (7, 7)]
+
+
+def test_normal_table_is_repeatable(spark):
+    from tessera.sources.generated import normal_table
+
+    a = normal_table(spark, 500, 2, seed=3, partitions=4).collect()
+    b = normal_table(spark, 500, 2, seed=3, partitions=4).collect()
+    assert a == b and len(a) == 500 and len(a[0]["x"]) == 2
