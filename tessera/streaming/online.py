@@ -24,11 +24,35 @@ def init_weights(spark: SparkSession, state_path: str, width: int) -> None:
     spark.createDataFrame([([0.0] * width,)], "w array<double>").write.parquet(f"{state_path}/batch_id=-1")
 
 
+def _squared_loss_steps(batch: DataFrame, w: list[float], width: int, step: float, iterations: int) -> list[float]:
+    """Gradient steps for squared loss from the batch's ``X^T X``, ``X^T y`` and row count (one aggregate).
+
+    The mean gradient ``(X^T X w - X^T y) / n`` depends on the rows only through
+    these sums, so the steps equal stepping over the rows themselves.
+    """
+    x, y = F.col("x"), F.col("y")
+    aggs = [F.sum(x[i] * x[j]).alias(f"g{i}_{j}") for i in range(width) for j in range(width)]
+    aggs += [F.sum(x[i] * y).alias(f"b{i}") for i in range(width)] + [F.count(F.lit(1)).alias("_n")]
+    row = batch.agg(*aggs).first()
+    n = row["_n"] or 1
+    gram = [[row[f"g{i}_{j}"] or 0.0 for j in range(width)] for i in range(width)]
+    xty = [row[f"b{i}"] or 0.0 for i in range(width)]
+    for _ in range(iterations):
+        grad = [(sum(gram[i][j] * w[j] for j in range(width)) - xty[i]) / n for i in range(width)]
+        w = [wi - step * g for wi, g in zip(w, grad)]
+    return w
+
+
 def sgd_batch_update(batch: DataFrame, batch_id: int, state_path: str, width: int, loss: str,
                      step: float = 1.0, iterations: int = 50) -> None:
     """Continue gradient descent on one batch from the previous batch's weights (mean gradients)."""
     spark = batch.sparkSession
     w = _latest(spark, state_path, batch_id)
+    if loss == "squared":
+        w = _squared_loss_steps(batch.select("x", "y"), w, width, step, iterations)
+        spark.createDataFrame([(w,)], "w array<double>").write.mode("overwrite").parquet(
+            f"{state_path}/batch_id={batch_id}")
+        return
     data = batch.select("x", "y").persist()
     for _ in range(iterations):
         margin = dot(w)
