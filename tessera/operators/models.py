@@ -168,15 +168,23 @@ def plain_logistic(rows: DataFrame, rounds: int = 5, width: int = 8) -> list[flo
 
 def gradient_descent_linear(rows: DataFrame, width: int = 8, step: float = 1.0, reg: float = 0.01,
                             max_rounds: int = 100, tol: float = 0.001) -> tuple[list[float], int]:
-    """Least squares by full-batch gradient descent, step ``step / sqrt(t)`` and L2 penalty."""
+    """Least squares by full-batch gradient descent, step ``step / sqrt(t)`` and L2 penalty.
+
+    The full-batch gradient ``(X^T X w - X^T y) / n`` depends on the rows only
+    through ``X^T X``, ``X^T y`` and ``n``; one distributed pass computes them,
+    so every round costs a ``width x width`` product instead of a scan.
+    """
+    x, y = F.col("x"), F.col("y")
+    aggs = [F.sum(x[i] * x[j]).alias(f"g{i}_{j}") for i in range(width) for j in range(width)]
+    aggs += [F.sum(x[i] * y).alias(f"b{i}") for i in range(width)] + [F.count(F.lit(1)).alias("_n")]
+    row = rows.agg(*aggs).first()
+    n = row["_n"] or 1
+    gram = [[row[f"g{i}_{j}"] or 0.0 for j in range(width)] for i in range(width)]
+    xty = [row[f"b{i}"] or 0.0 for i in range(width)]
     w = [0.0] * width
-    data = rows.select("x", "y").persist()
     rounds = 0
     for t in range(1, max_rounds + 1):
-        resid = dot(w) - F.col("y")
-        sums = sum_vector(data, lambda i: resid * F.col("x")[i], width)
-        n = sums[-1]
-        g = [s / n for s in sums[:width]]
+        g = [(sum(gram[i][j] * w[j] for j in range(width)) - xty[i]) / n for i in range(width)]
         s_t = step / math.sqrt(t)
         new = [wi * (1 - s_t * reg) - s_t * gi for wi, gi in zip(w, g)]
         rounds = t
@@ -185,7 +193,6 @@ def gradient_descent_linear(rows: DataFrame, width: int = 8, step: float = 1.0,
         w = new
         if diff < tol * max(1.0, norm):
             break
-    data.unpersist()
     return w, rounds
 
 
