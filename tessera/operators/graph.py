@@ -87,33 +87,30 @@ def pagerank(edges: DataFrame, rounds: int | None = 10, tolerance: float | None
     Returns the ranks and the number of rounds run.
     """
     weighted = _pagerank_edges(edges).repartition("src").persist()
-    verts = vertices(edges).persist()
-    ranks = verts.select("vertex", F.lit(1.0).alias("rank"))
+    ranks = vertices(edges).select("vertex", F.lit(1.0).alias("rank"))
+    previous = None
     done = 0
     while True:
         contrib = weighted.join(ranks, weighted["src"] == ranks["vertex"]).groupBy(
             F.col("dst").alias("vertex")).agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
-        new = verts.join(contrib, "vertex", "left").select(
-            "vertex", (F.lit(1 - damping) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"))
+        # Every vertex keeps a row; its previous rank rides along, so the change needs no second join.
+        updated = ranks.join(contrib, "vertex", "left").select(
+            "vertex", (F.lit(1 - damping) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
+            F.col("rank").alias("_old"))
         done += 1
-        new = _settle(new, done)
-        old = ranks
+        settled = _settle(updated.select("vertex", "rank", F.abs(F.col("rank") - F.col("_old")).alias("_d")), done,
+                          previous)
+        previous = settled
+        ranks = settled.select("vertex", "rank")
         if tolerance is not None:
-            delta = new.join(ranks.withColumnRenamed("rank", "_old"), "vertex").agg(
-                F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-            ranks = new
-            old.unpersist()
+            delta = settled.agg(F.max("_d")).first()[0]
             if delta is None or delta < tolerance:
                 break
             if done >= max_rounds:
                 raise RoundLimitExceeded(f"pagerank did not converge in {max_rounds} rounds")
-        else:
-            ranks = new
-            old.unpersist()
-            if done >= (rounds or 0):
-                break
+        elif done >= (rounds or 0):
+            break
     weighted.unpersist()
-    verts.unpersist()
     return ranks, done
 
 
