@@ -31,6 +31,7 @@ def with_row_index(df: DataFrame, order: list[Column], name: str = "idx", partit
         "_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off")
     ).fillna(0, subset=["_off"])
     return (
+        # One offset row per partition: bounded by the partition count, not the data.
         ranged.join(F.broadcast(offsets), "_pid")
         .withColumn(name, (F.col("_off") + F.col("_local")).cast("long"))
         .drop("_pid", "_local", "_off")

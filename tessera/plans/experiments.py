@@ -45,6 +45,7 @@ def welch_by_batch(per_batch: DataFrame, centre: float, batch_seconds: int) -> D
     dof = (va + vb) * (va + vb) / (va * va / (F.col("n_a") - 1) + vb * vb / (F.col("n_b") - 1))
     tested = stats.withColumn("t", t).withColumn("df", dof).withColumn("p", _student_p(F.col("t"), F.col("df")))
     first = tested.where(F.col("p") < SIGNIFICANCE).agg(F.min("batch_end").alias("_stop"))
+    # ``first`` is a single aggregate row.
     out = tested.join(F.broadcast(first), F.col("_stop").isNull() | (F.col("batch_end") <= F.col("_stop")))
     return out.select("batch_end", "n_a", "mean_a", "var_a", "n_b", "mean_b", "var_b", "t", "df", "p")
 

@@ -116,6 +116,7 @@ def running_word_counts(spark: SparkSession, tables_dir: str, chunk_seconds: int
     offsets = chunks.select("word", "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     within = Window.partitionBy("word", "_chunk").orderBy("posted_at", "post_id", "pos")
     numbered = words.withColumn("_i", F.row_number().over(within))
+    # The seed holds one row per seeded word: a fixed, tiny side.
     out = numbered.join(offsets, ["word", "_chunk"]).join(F.broadcast(seed), "word", "left")
     return out.select(
         "post_id", "pos", "word",
