@@ -383,3 +383,36 @@ def sql_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
 SQL_STAGE_SQL = """
 SELECT l_orderkey, l_linenumber, l_quantity, l_tax, l_quantity + l_tax AS v3, l_quantity * l_tax AS v4 FROM lineitem
 """
+
+
+_FULL_VECTORS_SQL = """(SELECT vec_id, label, embedding::DOUBLE[] AS v FROM embeddings
+  WHERE embedding IS NOT NULL AND len(embedding) = 64 AND list_count(embedding) = 64)"""
+
+INDEX_TO_STRING_SQL = "SELECT c_custkey, c_mktsegment AS label FROM customer"
+
+VECTOR_SLICE_SQL = """
+SELECT vec_id, [embedding[1]::DOUBLE, embedding[3]::DOUBLE, embedding[6]::DOUBLE] AS sliced
+FROM embeddings WHERE len(embedding) = 64
+"""
+
+ELEMENTWISE_PRODUCT_SQL = f"""
+SELECT vec_id, list_transform(range(64), lambda i: v[i + 1] * (i % 3)) AS product FROM {_FULL_VECTORS_SQL}
+"""
+
+VECTOR_ASSEMBLE_SQL = f"""
+SELECT vec_id, list_concat([label::DOUBLE], v) AS features FROM {_FULL_VECTORS_SQL} WHERE label IS NOT NULL
+"""
+
+POLYNOMIAL_EXPAND_SQL = """
+SELECT vec_id, [x, x * x, x * x * x, y, x * y, x * x * y, y * y, x * y * y, y * y * y] AS poly FROM (
+  SELECT vec_id, embedding[1]::DOUBLE AS x, embedding[2]::DOUBLE AS y FROM embeddings
+  WHERE len(embedding) >= 2) WHERE x IS NOT NULL AND y IS NOT NULL
+"""
+
+ONE_HOT_SQL = """
+WITH o AS (SELECT c_mktsegment, row_number() OVER (ORDER BY count(*) DESC, c_mktsegment) - 1 AS idx
+           FROM customer WHERE c_mktsegment IS NOT NULL GROUP BY c_mktsegment),
+k AS (SELECT count(*) AS k FROM o)
+SELECT c_custkey, list_transform(range(k.k - 1), lambda i: CASE WHEN i = o.idx THEN 1.0 ELSE 0.0 END)::DOUBLE[] AS onehot
+FROM customer JOIN o USING (c_mktsegment), k
+"""

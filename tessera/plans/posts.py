@@ -244,3 +244,14 @@ DISTINCT_USER_EXACT_SQL = """
 SELECT time_bucket(INTERVAL 5 SECOND, posted_at) AS batch_start, count(DISTINCT user_id)::BIGINT AS exact
 FROM short_posts WHERE user_id IS NOT NULL GROUP BY 1
 """
+
+RUNNING_WORD_COUNTS_SQL = """
+WITH w AS (
+  SELECT post_id, posted_at, unnest(range(1, len(l) + 1)) AS pos, unnest(l) AS word FROM (
+    SELECT post_id, posted_at, CASE WHEN body = '' THEN [''] WHEN rtrim(body, ' ') = '' THEN []::VARCHAR[]
+                                    ELSE string_split(rtrim(body, ' '), ' ') END AS l
+    FROM (SELECT DISTINCT ON (post_id) * FROM short_posts) WHERE body IS NOT NULL))
+SELECT post_id, pos::INT AS pos, word,
+       (coalesce(s.seed, 0) + row_number() OVER (PARTITION BY word ORDER BY posted_at, post_id, pos))::BIGINT AS running
+FROM w LEFT JOIN (VALUES ('the', 1000), ('and', 1)) s(sword, seed) ON w.word = s.sword
+"""
