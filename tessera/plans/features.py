@@ -416,3 +416,29 @@ k AS (SELECT count(*) AS k FROM o)
 SELECT c_custkey, list_transform(range(k.k - 1), lambda i: CASE WHEN i = o.idx THEN 1.0 ELSE 0.0 END)::DOUBLE[] AS onehot
 FROM customer JOIN o USING (c_mktsegment), k
 """
+
+MIN_MAX_SCALE_SQL = f"""
+WITH s AS (SELECT list(mn ORDER BY slot) AS mn, list(mx ORDER BY slot) AS mx FROM (
+  SELECT slot, min(x) AS mn, max(x) AS mx FROM (SELECT unnest(range(64)) AS slot, unnest(v) AS x FROM {_FULL_VECTORS_SQL})
+  GROUP BY slot))
+SELECT vec_id, list_transform(range(64), lambda i: CASE WHEN s.mx[i + 1] = s.mn[i + 1] THEN 0.5
+       ELSE (v[i + 1] - s.mn[i + 1]) / (s.mx[i + 1] - s.mn[i + 1]) END) AS scaled
+FROM {_FULL_VECTORS_SQL}, s
+"""
+
+STANDARD_SCALE_SQL = f"""
+WITH s AS (SELECT list(sd ORDER BY slot) AS sd FROM (
+  SELECT slot, stddev_samp(x) AS sd FROM (SELECT unnest(range(64)) AS slot, unnest(v) AS x FROM {_FULL_VECTORS_SQL})
+  GROUP BY slot))
+SELECT vec_id, list_transform(range(64), lambda i: CASE WHEN coalesce(s.sd[i + 1], 0) = 0 THEN 0.0
+       ELSE v[i + 1] / s.sd[i + 1] END) AS scaled
+FROM {_FULL_VECTORS_SQL}, s
+"""
+
+ROW_NORMALIZE_SQL = f"""
+SELECT vec_id,
+       CASE WHEN l1 = 0 THEN v ELSE list_transform(v, lambda x: x / l1) END AS l1,
+       CASE WHEN linf = 0 THEN v ELSE list_transform(v, lambda x: x / linf) END AS linf
+FROM (SELECT vec_id, v, list_sum(list_transform(v, lambda x: abs(x))) AS l1,
+             list_max(list_transform(v, lambda x: abs(x))) AS linf FROM {_FULL_VECTORS_SQL})
+"""

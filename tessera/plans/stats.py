@@ -46,3 +46,20 @@ def singular_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     gram, _ = ST.gram_matrix(_vectors(spark, tables_dir), "v", WIDTH)
     values = ST.singular_values(gram)
     return spark.createDataFrame([(i + 1, v) for i, v in enumerate(values)], "index int, value double")
+
+
+_FULL_VECTORS_SQL = """(SELECT vec_id, label, embedding::DOUBLE[] AS v FROM embeddings
+  WHERE embedding IS NOT NULL AND len(embedding) = 64 AND list_count(embedding) = 64)"""
+
+VECTOR_SUMMARY_SQL = f"""
+SELECT slot::INT AS slot, avg(x) AS mean, var_samp(x) AS variance, count(*) FILTER (WHERE x <> 0)::BIGINT AS nonzeros,
+       max(x) AS max, min(x) AS min
+FROM (SELECT unnest(range(64)) AS slot, unnest(v) AS x FROM {_FULL_VECTORS_SQL}) GROUP BY slot
+"""
+
+LABEL_CORRELATION_SQL = f"""
+SELECT slot::INT AS slot,
+       CASE WHEN count(*) < 2 OR var_samp(x) = 0 OR var_samp(y) = 0 THEN NULL ELSE corr(y, x) END AS r
+FROM (SELECT label::DOUBLE AS y, unnest(range(64)) AS slot, unnest(v) AS x FROM {_FULL_VECTORS_SQL} WHERE label IS NOT NULL)
+GROUP BY slot
+"""
