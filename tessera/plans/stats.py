@@ -63,3 +63,12 @@ SELECT slot::INT AS slot,
 FROM (SELECT label::DOUBLE AS y, unnest(range(64)) AS slot, unnest(v) AS x FROM {_FULL_VECTORS_SQL} WHERE label IS NOT NULL)
 GROUP BY slot
 """
+
+COLUMN_COSINE_EXACT_SQL = f"""
+WITH e AS (SELECT rid, unnest(range(64)) AS slot, unnest(v) AS x
+           FROM (SELECT row_number() OVER () AS rid, v FROM {_FULL_VECTORS_SQL}))
+SELECT a.slot::INT AS i, b.slot::INT AS j,
+       CASE WHEN sum(a.x * a.x) = 0 OR sum(b.x * b.x) = 0 THEN NULL
+            ELSE sum(a.x * b.x) / (sqrt(sum(a.x * a.x)) * sqrt(sum(b.x * b.x))) END AS cosine
+FROM e a JOIN e b ON a.rid = b.rid AND a.slot < b.slot GROUP BY a.slot, b.slot
+"""
