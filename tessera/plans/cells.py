@@ -292,3 +292,15 @@ FROM (
   UNION ALL SELECT c_custkey, 'c_mktsegment', c_mktsegment FROM customer)
 WHERE v IS NOT NULL
 """
+
+CELLS_TO_RECORDS_SQL = f"""
+WITH c AS (SELECT row_key, family, qualifier, try(decode(value)) AS t FROM ({CURRENT_CELLS_SQL}) WHERE table_name = 'scores'),
+p AS (SELECT row_key, family, qualifier,
+             CASE WHEN regexp_full_match(t, '-?[0-9]+') THEN TRY_CAST(t AS INTEGER) END AS v FROM c)
+SELECT row_key,
+       max(v) FILTER (WHERE family = 'grade' AND qualifier = '') AS grade,
+       max(v) FILTER (WHERE family = 'course' AND qualifier = '') AS course,
+       max(v) FILTER (WHERE family = 'course' AND qualifier = 'math') AS math,
+       max(v) FILTER (WHERE family = 'course' AND qualifier = 'art') AS art
+FROM p GROUP BY row_key
+"""
