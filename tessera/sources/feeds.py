@@ -41,11 +41,22 @@ class LineFeed(DataSource):
         return LineFeedReader(self.options)
 
 
+def local_path(uri: str) -> str:
+    """A ``file:`` URI as a plain local path; the progress folder must be local or mounted storage."""
+    if uri.startswith("file://"):
+        return uri[len("file://"):]
+    if uri.startswith("file:"):
+        return uri[len("file:"):]
+    if "://" in uri:
+        raise ValueError(f"the progress folder must be a local or mounted path, not {uri!r}")
+    return uri
+
+
 class LineFeedReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.path = options["path"]
         self.ends = {k: int(v) for k, v in json.loads(options["ends"]).items()}
-        self.progress = options["progress"]
+        self.progress = local_path(options["progress"])
         self.step = int(options.get("linesPerBatch", "500"))
         self.current = self._committed() or self.initialOffset()
 
