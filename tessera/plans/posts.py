@@ -255,3 +255,20 @@ SELECT post_id, pos::INT AS pos, word,
        (coalesce(s.seed, 0) + row_number() OVER (PARTITION BY word ORDER BY posted_at, post_id, pos))::BIGINT AS running
 FROM w LEFT JOIN (VALUES ('the', 1000), ('and', 1)) s(sword, seed) ON w.word = s.sword
 """
+
+TRENDING_HASHTAGS_SQL = """
+WITH t AS (
+  SELECT posted_at, unnest(CASE WHEN body = '' THEN [''] WHEN rtrim(body, ' ') = '' THEN []::VARCHAR[]
+                                ELSE string_split(rtrim(body, ' '), ' ') END) AS tag
+  FROM (SELECT DISTINCT ON (post_id) * FROM short_posts) WHERE body IS NOT NULL),
+h AS (SELECT posted_at, tag FROM t WHERE starts_with(tag, '#')),
+w AS (
+  SELECT L, tag, unnest(range((epoch_us(posted_at) // 2000000 + 1) * 2000000,
+                              (epoch_us(posted_at) + L * 1000000) // 2000000 * 2000000 + 1, 2000000)) AS e
+  FROM h CROSS JOIN (VALUES (60), (10)) lens(L)),
+c AS (SELECT L, e, tag, count(*)::BIGINT AS n FROM w GROUP BY L, e, tag),
+r AS (SELECT L, e, tag, n, row_number() OVER (PARTITION BY L, e ORDER BY n DESC, tag) AS rank,
+             count(*) OVER (PARTITION BY L, e) AS distinct_tags FROM c)
+SELECT L::INT AS length_s, make_timestamp(e) AS window_end, rank::INT AS rank, tag, n, distinct_tags::BIGINT AS distinct_tags
+FROM r WHERE rank <= 10
+"""
