@@ -327,3 +327,26 @@ SELECT time_bucket(INTERVAL 1 SECOND, t) AS batch_start, count(*)::BIGINT AS n F
   SELECT arrival_ts, msg_value FROM (SELECT DISTINCT topic, kafka_partition, kafka_offset, msg_value, arrival_ts FROM inbound_messages))
 WHERE contains(x, 'the') GROUP BY 1
 """
+
+REQUEST_TRAFFIC_REPORT_SQL = r"""
+WITH r AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM inbound_messages WHERE topic = 'req-log'),
+d AS (
+  SELECT msg_key, msg_value AS v FROM r
+  WHERE msg_value IS NOT NULL AND json_valid(msg_value) AND json_type(msg_value) = 'OBJECT'),
+f AS (
+  SELECT msg_key,
+         CASE WHEN json_type(v, '$.requestURI') = 'VARCHAR' THEN json_extract_string(v, '$.requestURI') END AS uri,
+         CASE WHEN json_type(v, '$.method') = 'VARCHAR' THEN json_extract_string(v, '$.method') END AS method,
+         CASE WHEN json_type(v, '$.schema') = 'VARCHAR' THEN json_extract_string(v, '$.schema') END AS sch,
+         CASE WHEN json_type(v, '$.serverPort') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(v, '$.serverPort') AS INTEGER)
+              WHEN json_type(v, '$.serverPort') = 'VARCHAR' AND regexp_full_match(json_extract_string(v, '$.serverPort'), '[0-9]+')
+              THEN TRY_CAST(json_extract_string(v, '$.serverPort') AS INTEGER) END AS port,
+         CASE WHEN json_type(v, '$.visitDate') = 'VARCHAR'
+                   AND regexp_full_match(json_extract_string(v, '$.visitDate'), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}')
+              THEN try_strptime(json_extract_string(v, '$.visitDate'), '%Y-%m-%d %H:%M:%S.%g') END AS visit
+  FROM d)
+SELECT time_bucket(INTERVAL 1 HOUR, visit) AS hour_start, uri AS requestURI, method,
+       count(*)::BIGINT AS requests, count(DISTINCT msg_key)::BIGINT AS sessions,
+       count(*) FILTER (WHERE sch = 'https')::BIGINT AS https, max(port) AS max_port
+FROM f WHERE visit IS NOT NULL GROUP BY ALL
+"""
