@@ -350,3 +350,32 @@ SELECT time_bucket(INTERVAL 1 HOUR, visit) AS hour_start, uri AS requestURI, met
        count(*) FILTER (WHERE sch = 'https')::BIGINT AS https, max(port) AS max_port
 FROM f WHERE visit IS NOT NULL GROUP BY ALL
 """
+
+
+def _request_fields_sql() -> str:
+    from tessera.functions.requests import PORT_FIELDS, REQUEST_FIELDS
+
+    cols = []
+    for f in REQUEST_FIELDS:
+        path = f"'$.{f}'"
+        if f in PORT_FIELDS:
+            cols.append(
+                f"CASE WHEN json_type(v, {path}) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(v, {path}) AS INTEGER) "
+                f"WHEN json_type(v, {path}) = 'VARCHAR' AND regexp_full_match(json_extract_string(v, {path}), '[0-9]+') "
+                f"THEN TRY_CAST(json_extract_string(v, {path}) AS INTEGER) END AS {f}")
+        else:
+            cols.append(f"CASE WHEN json_type(v, {path}) = 'VARCHAR' THEN json_extract_string(v, {path}) END AS {f}")
+    return ",\n       ".join(cols)
+
+
+REQUEST_RECORDS_DECODE_SQL = rf"""
+WITH r AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM inbound_messages WHERE topic = 'req-log'),
+d AS (SELECT kafka_partition, kafka_offset, msg_key, arrival_ts, msg_value AS v FROM r
+      WHERE msg_value IS NOT NULL AND json_valid(msg_value) AND json_type(msg_value) = 'OBJECT'),
+f AS (SELECT kafka_partition, kafka_offset, msg_key, arrival_ts,
+       {_request_fields_sql()}
+      FROM d)
+SELECT *, CASE WHEN regexp_full_match(visitDate, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}\.\d{{3}}')
+               THEN try_strptime(visitDate, '%Y-%m-%d %H:%M:%S.%g') END AS visit_ts
+FROM f
+"""

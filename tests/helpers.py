@@ -6,7 +6,7 @@ def norm(v):
     """A comparable form of a result value: floats to 6 significant digits, UTC timestamps, tuples."""
     if v is None:
         return None
-    if type(v).__name__ == "NAType":
+    if type(v).__name__ in ("NAType", "NaTType"):
         return None
     if isinstance(v, float):
         return "nan" if math.isnan(v) else float(f"{v:.6g}")
