@@ -120,31 +120,27 @@ def undirected(edges: DataFrame) -> DataFrame:
     return both.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Undirected components labelled by their smallest vertex id.
 
-    Minimum labels spread along edges; only vertices whose label dropped in
-    the last round send messages in the next, so late rounds touch few rows.
+    Alternates two steps until the edges stop changing: every vertex links its larger neighbours to the
+    smallest vertex around it, then its smaller neighbours and itself. Trees flatten into stars around
+    the smallest id in a number of rounds that grows with the logarithm of the longest path.
     """
-    adj = undirected(edges).repartition("src").persist()
-    labels = cut_lineage(vertices(edges).select("vertex", F.col("vertex").alias("component")))
-    frontier = labels
-    previous = None
-    for round_no in range(1, max_rounds + 1):
-        msgs = adj.join(frontier, adj["src"] == frontier["vertex"]).groupBy(F.col("dst").alias("vertex")).agg(
-            F.min("component").alias("_m"))
-        joined = labels.join(msgs, "vertex", "left")
-        improved = F.col("_m").isNotNull() & (F.col("_m") < F.col("component"))
-        updated = _settle(joined.select(
-            "vertex", F.when(improved, F.col("_m")).otherwise(F.col("component")).alias("component"),
-            improved.alias("_changed")), round_no, previous)
-        previous = updated
-        frontier = updated.where("_changed").select("vertex", "component")
-        labels = updated.select("vertex", "component")
-        if frontier.isEmpty():
-            adj.unpersist()
-            return labels
-    raise RoundLimitExceeded(f"components did not settle in {max_rounds} rounds")
+    links, state = cut_lineage(undirected(edges).where("src > dst")), None
+    while True:
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        lowest = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("low"))
+        large = both.where("dst > src").join(lowest, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
+        lowest = large.groupBy("src").agg(F.min("dst").alias("low"))
+        small = large.join(lowest, "src").where("dst > low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+        links = cut_lineage(small.unionByName(lowest.select("src", F.col("low").alias("dst"))).distinct())
+        new = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if new == state:
+            break
+        state = new
+    return vertices(edges).join(links.withColumnRenamed("src", "vertex"), "vertex", "left").select(
+        "vertex", F.coalesce("dst", "vertex").alias("component"))
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
