@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 # Bytes of text whose hashes are packed together.
 SLICE_BYTES = 6 << 20
 # Bytes of text whose hashes meet in one bucket.
-BUCKET_BYTES = 12 << 20
+BUCKET_BYTES = 16 << 20
 SCHEMA = "bucket int, resolved boolean, owner_keys binary, owner_ids binary, owner_sizes binary, hashes binary, positions binary, width int"
 HITS = "row_key long, positions binary"
 
@@ -79,12 +79,18 @@ def split(rows: pa.Table, hash_type: str = "<u8") -> tuple[Postings, Postings]:
     return unpacked(rows.filter(resolved)), unpacked(rows.filter(pc.invert(resolved)), hash_type)
 
 
+def pack_positions(positions: np.ndarray) -> bytes:
+    """The width of a position in bytes, then the positions."""
+    width = 2 if positions.max(initial=0) < 1 << 16 else 4
+    return bytes([width]) + positions.astype(f"<u{width}").tobytes()
+
+
 def hits_by_text(found: Postings) -> pa.Table:
     """Rows of ``HITS``: the positions of each text that were found."""
     order = np.argsort(found.keys, kind="stable")
-    keys, positions = found.keys[order], found.positions[order].astype("<u4")
+    keys, positions = found.keys[order], found.positions[order]
     first = np.flatnonzero(np.append(True, np.diff(keys) != 0)) if len(keys) else np.zeros(0, np.int64)
-    parts = [positions[a:b].tobytes() for a, b in zip(first, np.append(first[1:], len(keys)), strict=True)] if len(keys) else []
+    parts = [pack_positions(positions[a:b]) for a, b in zip(first, np.append(first[1:], len(keys)), strict=True)] if len(keys) else []
     return pa.table({"row_key": pa.array(keys[first], pa.int64()), "positions": pa.array(parts, pa.binary())})
 
 
@@ -95,5 +101,5 @@ def gathered(hits: DataFrame) -> DataFrame:
 
 def positions_in(hits: pa.Array, firsts: np.ndarray) -> np.ndarray:
     """All positions of the gathered ``hits``, counted from where each text begins in its slice."""
-    found = [np.frombuffer(b"".join(parts or ()), "<u4").astype(np.int64) + first for parts, first in zip(hits.to_pylist(), firsts, strict=False)]
+    found = [np.frombuffer(part, f"<u{part[0]}", offset=1).astype(np.int64) + first for parts, first in zip(hits.to_pylist(), firsts, strict=False) for part in parts or ()]
     return np.concatenate([np.zeros(0, np.int64), *found])

@@ -95,7 +95,8 @@ def repeated_windows(docs: DataFrame, hits: DataFrame, buckets: int) -> DataFram
         np.minimum.at(first, which, seen.ids)
         return pa.concat_tables([postings.hits_by_text(done), postings.hits_by_text(seen.take(np.flatnonzero(seen.ids > first[which])))])
 
-    around = docs.select("row_key", "order_id", "text").join(postings.gathered(hits), "row_key")
+    # All columns stay, as in the final join, so that both read one exchange of the texts.
+    around = docs.join(postings.gathered(hits), "row_key")
     return around.mapInArrow(extend, postings.SCHEMA).groupBy("bucket").applyInArrow(compare, postings.HITS)
 
 
@@ -129,4 +130,4 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 names=[*own, "n_words", "n_removed", "kept_text"])
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*own).schema), "n_words long, n_removed long, kept_text string"])
-    return rows.join(postings.gathered(repeats), "row_key", "left").select(*own, "hits").mapInArrow(clean, schema)
+    return rows.join(postings.gathered(repeats), "row_key", "left").mapInArrow(clean, schema)
