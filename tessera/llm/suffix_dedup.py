@@ -24,6 +24,8 @@ from tessera.llm.text_arrays import RunHasher, Texts, cover, slices
 LENGTH = 400
 # Landmarks are strings of half that length with the lowest hash among all that a 400-byte string holds.
 LANDMARK = LENGTH // 2
+# Several numbers are held for each byte of a slice.
+SLICE_BYTES = 3 << 20
 
 
 def running(reduce: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -54,11 +56,11 @@ def landmarks(texts: Texts, hasher: RunHasher) -> tuple[np.ndarray, np.ndarray]:
     return chosen, hashes[chosen]
 
 
-def repeated(texts: DataFrame, columns: list[str], buckets: int, entries: Callable[[pa.RecordBatch], tuple[Texts, np.ndarray, np.ndarray]]) -> DataFrame:
+def repeated(texts: DataFrame, buckets: int, entries: Callable[[pa.RecordBatch], tuple[Texts, np.ndarray, np.ndarray]]) -> DataFrame:
     """Positions whose hash stands at another position too; ``entries`` gives those of a slice of distinct texts."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=postings.SLICE_BYTES):
+        for batch in slices(batches, limit=SLICE_BYTES):
             data, at, hashes = entries(batch)
             of = data.text_at(at)
             keys = batch.column("text_key").to_numpy()[of]
@@ -74,7 +76,7 @@ def repeated(texts: DataFrame, columns: list[str], buckets: int, entries: Callab
         _, which, times = np.unique(seen.hashes, return_inverse=True, return_counts=True)
         return pa.concat_tables([postings.hits_by_text(done), postings.hits_by_text(seen.take(np.flatnonzero(times[which] > 1)))])
 
-    return texts.select(*columns).mapInArrow(send, postings.SCHEMA).groupBy("bucket").applyInArrow(match, postings.HITS)
+    return texts.mapInArrow(send, postings.SCHEMA).groupBy("bucket").applyInArrow(match, postings.HITS)
 
 
 def landmark_entries(batch: pa.RecordBatch) -> tuple[Texts, np.ndarray, np.ndarray]:
@@ -100,11 +102,12 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
     buckets = postings.bucket_count(rows)
-    # Copies of a whole text meet in the partial aggregation; from here on each text stands once.
+    # Copies of a whole text meet in the partial aggregation; from here on each text stands once. All
+    # steps take the same columns, so that they read one exchange of the texts.
     texts = rows.groupBy("text_key").agg(F.first("text").alias("text"), F.count("text").alias("copies"))
-    marks = repeated(texts, ["text_key", "text"], buckets, landmark_entries)
+    marks = repeated(texts, buckets, landmark_entries)
     near = texts.join(postings.gathered(marks), texts["text_key"] == F.col("row_key"))
-    starts = repeated(near, ["text_key", "text", "hits"], buckets, suffix_entries)
+    starts = repeated(near, buckets, suffix_entries)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -121,6 +124,6 @@ def find_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(out, pa.schema([("text_key", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
                                                              ("n_spans", pa.int64()), ("spans", pa.list_(span)), ("kept_sha256", pa.string())]))
 
-    found = texts.join(postings.gathered(starts), texts["text_key"] == F.col("row_key"), "left").select("text_key", "text", "copies", "hits").mapInArrow(
+    found = texts.join(postings.gathered(starts), texts["text_key"] == F.col("row_key"), "left").mapInArrow(
         measure, "text_key long, n_bytes long, n_removed long, n_spans long, spans array<struct<start: long, length: long>>, kept_sha256 string")
     return rows.select("doc_id", "text_key").join(found, "text_key").drop("text_key")
