@@ -21,7 +21,7 @@ SLICE_BYTES = 6 << 20
 # Bytes of text whose hashes meet in one bucket.
 BUCKET_BYTES = 16 << 20
 SCHEMA = "bucket int, resolved boolean, owner_keys binary, owner_ids binary, owner_sizes binary, hashes binary, positions binary, width int"
-HITS = "row_key long, positions binary"
+HITS = "row_key long, hits binary"
 
 
 @dataclass
@@ -51,7 +51,7 @@ def packed(postings: Postings, buckets: np.ndarray, resolved: bool, hash_type: s
         part = postings.take(at)
         first = np.flatnonzero(np.append(True, np.diff(part.keys) != 0))
         narrow = part.positions.max() < 1 << 16
-        yield {"bucket": int(buckets[at[0]]), "resolved": resolved, "owner_keys": part.keys[first].tobytes(), "owner_ids": part.ids[first].tobytes(),
+        yield {"bucket": int(buckets[at[0]]), "resolved": resolved, "owner_keys": part.keys[first].tobytes(), "owner_ids": part.ids[first].tobytes() if part.ids.any() else b"",
                "owner_sizes": np.diff(np.append(first, len(at))).astype("<u4").tobytes(), "hashes": b"" if resolved else part.hashes.astype(hash_type).tobytes(),
                "positions": part.positions.astype("<u2" if narrow else "<u4").tobytes(), "width": 2 if narrow else 4}
 
@@ -68,7 +68,8 @@ def unpacked(rows: pa.Table, hash_type: str = "<u8") -> Postings:
         sizes = np.frombuffer(row["owner_sizes"], "<u4")
         positions = np.frombuffer(row["positions"], f"<u{row['width']}").astype(np.int64)
         hashes = np.frombuffer(row["hashes"], hash_type).astype(np.uint64).view(np.int64) if row["hashes"] else np.zeros(len(positions), np.int64)
-        parts.append(np.stack([np.repeat(np.frombuffer(row["owner_keys"], np.int64), sizes), np.repeat(np.frombuffer(row["owner_ids"], np.int64), sizes), positions, hashes]))
+        ids = np.frombuffer(row["owner_ids"], np.int64) if row["owner_ids"] else np.zeros(len(sizes), np.int64)
+        parts.append(np.stack([np.repeat(np.frombuffer(row["owner_keys"], np.int64), sizes), np.repeat(ids, sizes), positions, hashes]))
     keys, ids, positions, hashes = np.concatenate(parts, axis=1)
     return Postings(keys, ids, positions, hashes.view(np.uint64))
 
@@ -79,27 +80,34 @@ def split(rows: pa.Table, hash_type: str = "<u8") -> tuple[Postings, Postings]:
     return unpacked(rows.filter(resolved)), unpacked(rows.filter(pc.invert(resolved)), hash_type)
 
 
-def pack_positions(positions: np.ndarray) -> bytes:
-    """The width of a position in bytes, then the positions."""
-    width = 2 if positions.max(initial=0) < 1 << 16 else 4
-    return bytes([width]) + positions.astype(f"<u{width}").tobytes()
+def answers(parts: list[Postings], buckets: int) -> pa.Table:
+    """The positions found in one bucket, packed for the buckets where each text's positions come together."""
+    rows = []
+    for found in parts:
+        found = found.take(np.argsort(found.keys, kind="stable"))
+        plain = Postings(found.keys, np.zeros(len(found.keys), np.int64), found.positions, found.hashes)
+        rows += packed(plain, found.keys % buckets, True)
+    return pa.Table.from_batches([to_batch(rows)])
 
 
-def hits_by_text(found: Postings) -> pa.Table:
-    """Rows of ``HITS``: the positions of each text that were found."""
-    order = np.argsort(found.keys, kind="stable")
-    keys, positions = found.keys[order], found.positions[order]
-    first = np.flatnonzero(np.append(True, np.diff(keys) != 0)) if len(keys) else np.zeros(0, np.int64)
-    parts = [pack_positions(positions[a:b]) for a, b in zip(first, np.append(first[1:], len(keys)), strict=True)] if len(keys) else []
-    return pa.table({"row_key": pa.array(keys[first], pa.int64()), "positions": pa.array(parts, pa.binary())})
+def gathered(found: DataFrame) -> DataFrame:
+    """Rows of ``HITS``: one per text with any position, holding the width of a position in bytes and all of them."""
 
+    def by_text(rows: pa.Table) -> pa.Table:
+        all_ = unpacked(rows)
+        order = np.argsort(all_.keys, kind="stable")
+        keys, positions = all_.keys[order], all_.positions[order]
+        first = np.flatnonzero(np.append(True, np.diff(keys) != 0)) if len(keys) else np.zeros(0, np.int64)
+        hits = []
+        for at in np.split(positions, first[1:]) if len(keys) else []:
+            width = 2 if at.max() < 1 << 16 else 4
+            hits.append(bytes([width]) + at.astype(f"<u{width}").tobytes())
+        return pa.table({"row_key": pa.array(keys[first], pa.int64()), "hits": pa.array(hits, pa.binary())})
 
-def gathered(hits: DataFrame) -> DataFrame:
-    """One row per text with all its positions."""
-    return hits.groupBy("row_key").agg(F.collect_list("positions").alias("hits"))
+    return found.groupBy("bucket").applyInArrow(by_text, HITS)
 
 
 def positions_in(hits: pa.Array, firsts: np.ndarray) -> np.ndarray:
     """All positions of the gathered ``hits``, counted from where each text begins in its slice."""
-    found = [np.frombuffer(part, f"<u{part[0]}", offset=1).astype(np.int64) + first for parts, first in zip(hits.to_pylist(), firsts, strict=False) for part in parts or ()]
+    found = [np.frombuffer(part, f"<u{part[0]}", offset=1).astype(np.int64) + first for part, first in zip(hits.to_pylist(), firsts, strict=False) if part]
     return np.concatenate([np.zeros(0, np.int64), *found])

@@ -31,12 +31,6 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"row_key": F.xxhash64("doc_id", "text"), "order_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST))})
 
 
-def _postings(batch: pa.RecordBatch, owner: np.ndarray, positions: np.ndarray, hashes: np.ndarray) -> Postings:
-    """Entries in the order of their text."""
-    keys, ids = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("row_key", "order_id"))
-    return Postings(keys[owner], ids[owner], positions, hashes)
-
-
 def block_hits(docs: DataFrame, buckets: int) -> DataFrame:
     """Rolling windows whose words stand elsewhere too, at least once as an indexed block."""
 
@@ -45,7 +39,8 @@ def block_hits(docs: DataFrame, buckets: int) -> DataFrame:
             texts = Texts.of(batch.column("text"))
             words = texts.words()
             starts, hashes = words.windows(texts.byte_hasher().runs(words.starts, words.ends), BLOCK)
-            all_ = _postings(batch, words.text[starts], starts - words.firsts()[words.text[starts]], hashes)
+            of = words.text[starts]
+            all_ = Postings(batch.column("row_key").to_numpy()[of], np.zeros(len(of), np.int64), starts - words.firsts()[of], hashes)
             # Windows repeated in this slice are hits already; one of them stands for all in the exchange,
             # an indexed one if there is any.
             order = np.lexsort((all_.positions % BLOCK != 0, hashes))
@@ -55,16 +50,16 @@ def block_hits(docs: DataFrame, buckets: int) -> DataFrame:
             local = np.sort(order[again])
             rows = [*postings.packed(all_.take(sent), (hashes[sent] % np.uint64(buckets)).astype(np.int64), False, "<u4"),
                     *postings.packed(all_.take(local), all_.keys[local] % buckets, True)]
-            yield postings.to_batch([r | {"owner_ids": b"\0" * len(r["owner_keys"])} for r in rows])
+            yield postings.to_batch(rows)
 
     def match(rows: pa.Table) -> pa.Table:
         done, seen = postings.split(rows, "<u4")
         _, which, times = np.unique(seen.hashes, return_inverse=True, return_counts=True)
         indexed = np.bincount(which, seen.positions % BLOCK == 0, len(times)) > 0
         found = seen.take(np.flatnonzero((times > 1)[which] & indexed[which]))
-        return pa.concat_tables([postings.hits_by_text(done), postings.hits_by_text(found)])
+        return postings.answers([done, found], buckets)
 
-    return docs.select("row_key", "order_id", "text").mapInArrow(probe, postings.SCHEMA).groupBy("bucket").applyInArrow(match, postings.HITS)
+    return docs.select("row_key", "order_id", "text").mapInArrow(probe, postings.SCHEMA).groupBy("bucket").applyInArrow(match, postings.SCHEMA)
 
 
 def repeated_windows(docs: DataFrame, hits: DataFrame, buckets: int) -> DataFrame:
@@ -79,7 +74,8 @@ def repeated_windows(docs: DataFrame, hits: DataFrame, buckets: int) -> DataFram
             near = cover(np.maximum(blocks - (WINDOW - BLOCK), 0), blocks + 1, len(words))
             starts, hashes = words.windows(texts.byte_hasher().runs(words.starts, words.ends), WINDOW)
             starts, hashes = starts[near[starts]], hashes[near[starts]]
-            all_ = _postings(batch, words.text[starts], starts - firsts[words.text[starts]], hashes)
+            of = words.text[starts]
+            all_ = Postings(batch.column("row_key").to_numpy()[of], batch.column("order_id").to_numpy()[of], starts - firsts[of], hashes)
             _, which = np.unique(hashes, return_inverse=True)
             first = np.full(which.max(initial=-1) + 1, LAST)
             np.minimum.at(first, which, all_.ids)
@@ -93,11 +89,11 @@ def repeated_windows(docs: DataFrame, hits: DataFrame, buckets: int) -> DataFram
         _, which = np.unique(seen.hashes, return_inverse=True)
         first = np.full(which.max(initial=-1) + 1, LAST)
         np.minimum.at(first, which, seen.ids)
-        return pa.concat_tables([postings.hits_by_text(done), postings.hits_by_text(seen.take(np.flatnonzero(seen.ids > first[which])))])
+        return postings.answers([done, seen.take(np.flatnonzero(seen.ids > first[which]))], buckets)
 
     # All columns stay, as in the final join, so that both read one exchange of the texts.
     around = docs.join(postings.gathered(hits), "row_key")
-    return around.mapInArrow(extend, postings.SCHEMA).groupBy("bucket").applyInArrow(compare, postings.HITS)
+    return around.mapInArrow(extend, postings.SCHEMA).groupBy("bucket").applyInArrow(compare, postings.SCHEMA)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
