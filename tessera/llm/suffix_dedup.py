@@ -74,9 +74,9 @@ def repeated(texts: DataFrame, buckets: int, entries: Callable[[pa.RecordBatch],
     def match(rows: pa.Table) -> pa.Table:
         done, seen = postings.split(rows)
         _, which, times = np.unique(seen.hashes, return_inverse=True, return_counts=True)
-        return pa.concat_tables([postings.hits_by_text(done), postings.hits_by_text(seen.take(np.flatnonzero(times[which] > 1)))])
+        return postings.answers([done, seen.take(np.flatnonzero(times[which] > 1))], buckets)
 
-    return texts.mapInArrow(send, postings.SCHEMA).groupBy("bucket").applyInArrow(match, postings.HITS)
+    return texts.mapInArrow(send, postings.SCHEMA).groupBy("bucket").applyInArrow(match, postings.SCHEMA)
 
 
 def landmark_entries(batch: pa.RecordBatch) -> tuple[Texts, np.ndarray, np.ndarray]:
