@@ -17,7 +17,7 @@ from tessera.session import read_table
 
 def with_key(docs: DataFrame) -> DataFrame:
     """Add a key that equal rows share and different texts under one id, or without one, don't."""
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    return docs.withColumn("_document_key", F.xxhash64("doc_id", "text"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,8 +30,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     """Of documents whose fingerprints are linked, the one with the smallest id; of equal rows, one."""
     prints = stored(simhash_dedup.fingerprints(docs), "fingerprints")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
-    chosen = simhash_dedup.group_documents(prints).groupBy("component").agg(first).select("first.row_key")
-    return with_key(docs).join(chosen, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    chosen = simhash_dedup.group_documents(prints).groupBy("component").agg(first).select(F.col("first.row_key").alias("_document_key"))
+    return with_key(docs).join(chosen, "_document_key", "left_semi").dropDuplicates(["_document_key"]).select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,9 +44,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without benchmark questions."""
     rows = with_key(docs)
-    by_key = rows.select(F.col("row_key").alias("doc_id"), "text")
-    leaks = decontamination.find_leaks(by_key, read_table(spark, tables_dir, "benchmark")).select(F.col("doc_id").alias("row_key")).distinct()
-    return rows.join(leaks, "row_key", "left_anti").select(docs.columns)
+    by_key = rows.select(F.col("_document_key").alias("doc_id"), "text")
+    leaks = decontamination.find_leaks(by_key, read_table(spark, tables_dir, "benchmark")).select(F.col("doc_id").alias("_document_key")).distinct()
+    return rows.join(leaks, "_document_key", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.text_arrays import Texts, slices
 from tessera.llm.word_memo import WordMemo
+from tessera.session import bounded_broadcast
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_tokens long, "
             "chars_per_token double, fallback_share double, token_entropy double, script string")
@@ -144,5 +145,5 @@ def judge(measured: DataFrame, bands: Bands = Bands()) -> DataFrame:
     fits = ((F.abs(F.col("chars_per_token") - F.col("_chars_per_token")[1]) <= width("chars_per_token"))
             & (F.col("token_entropy") >= F.col("_token_entropy")[1] - width("token_entropy"))
             & (F.col("fallback_share") <= bands.max_fallback_share))
-    joined = judged.join(usual, ["_language", "_length"], "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(False)))
+    joined = judged.join(bounded_broadcast(usual, 10_000), ["_language", "_length"], "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(False)))
     return joined.select(*measured.columns, "base_failed", "kept")

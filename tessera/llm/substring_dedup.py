@@ -104,7 +104,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     all others but not to each other, and neither do rows that share an id.
     """
     own = [c for c in docs.columns if c not in ("n_words", "n_removed", "kept_text")]
-    rows = keyed(docs.select(*own))
+    # Inside, other columns have numbers for names, so none clashes with those added here.
+    inner = [c if c in ("doc_id", "text") else f"c{i}" for i, c in enumerate(own)]
+    rows = keyed(docs.select(*(docs[f"`{c}`"].alias(n) for c, n in zip(own, inner, strict=True))))
     buckets = postings.bucket_count(rows)
     repeats = repeated_windows(rows, block_hits(rows, buckets), buckets)
 
@@ -122,8 +124,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             ends = np.concatenate(([0], np.cumsum(left)))[texts.offsets]
             text = pa.Array.from_buffers(pa.large_utf8(), len(texts), [None, pa.py_buffer(ends.astype(np.int64).tobytes()), pa.py_buffer(data[left].tobytes())])
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in own), pa.array(words.counts()), pa.array(np.bincount(words.text[gone], minlength=len(texts))), text.cast(pa.string())],
-                names=[*own, "n_words", "n_removed", "kept_text"])
+                [*(batch.column(c) for c in inner), pa.array(words.counts()), pa.array(np.bincount(words.text[gone], minlength=len(texts))), text.cast(pa.string())],
+                names=[*inner, "n_words", "n_removed", "kept_text"])
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*own).schema), "n_words long, n_removed long, kept_text string"])
-    return rows.join(postings.gathered(repeats), "row_key", "left").mapInArrow(clean, schema)
+    schema = ", ".join([*(f"{n} {docs.schema[c].dataType.simpleString()}" for c, n in zip(own, inner, strict=True)), "n_words long, n_removed long, kept_text string"])
+    cleaned = rows.join(postings.gathered(repeats), "row_key", "left").mapInArrow(clean, schema)
+    return cleaned.toDF(*own, "n_words", "n_removed", "kept_text")
