@@ -26,9 +26,10 @@ _PORT_SCHEMA = StructType([StructField(f, IntegerType()) for f in PORT_FIELDS])
 
 
 def is_json_object(text) -> Column:
-    """True when the text is one complete JSON object (null, empty or truncated text is not)."""
+    """True when the text is one complete JSON object (null, empty or truncated text, or text after it, is not)."""
     s = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.json_object_keys(s).isNotNull() & s.rlike("\\}\\s*\\z"), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), s, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(s).isNotNull() & s.rlike("\\}\\s*\\z") & alone, F.lit(False))
 
 
 def parse_utc_millis(text) -> Column:

@@ -24,7 +24,9 @@ def envelopes(records: DataFrame, value: str = "msg_value") -> DataFrame:
 
 def classify_envelopes(env: DataFrame) -> DataFrame:
     """Add ``user_id``, ``item_id`` (text) and ``status``: 'ok', 'malformed' or 'bad_pair'."""
-    parsed = F.try_parse_json(F.col("envelope"))
+    # The parser stops after the first value, so whatever follows it is checked apart.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("envelope"), F.lit("]"))) == 1
+    parsed = F.when(alone, F.try_parse_json(F.col("envelope")))
     data_node = F.try_variant_get(parsed, "$.Data", "variant")
     has_data = F.coalesce(F.schema_of_variant(data_node) == "STRING", F.lit(False))
     data = F.try_variant_get(parsed, "$.Data", "string")

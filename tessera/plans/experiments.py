@@ -102,6 +102,8 @@ def ab_test_stream(spark: SparkSession, tables_dir: str, batch_seconds: int = 60
              .trigger(availableNow=True).start())
     while query.isActive and not state["stop"]:
         time.sleep(0.2)
+    if query.exception() is not None:
+        raise query.exception()
     query.stop()
     sums = spark.read.parquet(sums_path)
     centre = sums.select("centre").first()[0]

@@ -142,7 +142,8 @@ def gaussian_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     pts = full_vectors(read_table(spark, tables_dir, "embeddings"), "embedding", WIDTH).withColumn(
         "features", array_to_vector(F.slice("v", 1, 8)))
     model = GaussianMixture(k=3, tol=0.01, maxIter=100, seed=SEED).fit(pts)
-    model.gaussiansDF.withColumn("mean", vector_to_array("mean")).select("mean").write.parquet(work_dir(spark, "gmm-means"))
+    parts = [(g.mean.toArray().tolist(), g.cov.toArray().tolist()) for g in model.gaussians]
+    spark.createDataFrame(parts, "mean array<double>, covariance array<array<double>>").write.parquet(work_dir(spark, "gmm-gaussians"))
     spark.createDataFrame([(list(map(float, model.weights)),)], "weights array<double>").write.parquet(
         work_dir(spark, "gmm-weights"))
     out = model.transform(pts)

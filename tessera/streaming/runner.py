@@ -18,18 +18,17 @@ from tessera.session import read_table, work_dir
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet`` as a stream with the table's own schema.
+    """Read ``<tables_dir>/<name>.parquet``, one file or a folder of part files, as a stream.
 
-    The schema is taken from the file footer once (never inferred from rows),
-    and new files matching the name are picked up as later batches.
+    The schema is taken from a file footer once (never inferred from rows), and
+    new files of the table are picked up as later batches.
     """
-    schema = read_table(spark, tables_dir, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(tables_dir)
-    )
+    table = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    stream = spark.readStream.schema(read_table(spark, tables_dir, name).schema).option("maxFilesPerTrigger", max_files)
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    if path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(path).isDirectory():
+        return stream.parquet(table)
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, max_files: int = 1) -> DataFrame:
