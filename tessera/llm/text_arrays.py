@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text that are turned into arrays at once (a longer text is taken alone).
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 # Code points 0x09-0x0D and 0x20 separate words.
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True

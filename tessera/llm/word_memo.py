@@ -16,7 +16,7 @@ class WordMemo:
     Memory is bounded: when more than ``limit`` words are held, all are forgotten and relearned.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = 200_000):
         self._encode, self._limit, self._known = encode, limit, {}
 
     def __call__(self, texts: list[list[str]]) -> Iterator[Iterable]:
