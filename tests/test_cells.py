@@ -37,24 +37,24 @@ def brute_force(rows, schemas):
 
 
 def test_current_cells_match_brute_force(spark):
+    # Made-up mutations: ties, late arrivals, an undeclared family, and deletes of rows and families.
     rows = [
-        put(1, "zkb", "grade", "", 10, "5"), put(2, "zkb", "course", "", 10, "90"),
-        put(3, "zkb", "course", "math", 10, "97"), put(4, "zkb", "course", "art", 10, "87"),
-        put(5, "baoniu", "grade", "", 10, "4"), put(6, "baoniu", "course", "math", 10, "89"),
-        put(7, "zkb", "course", "math", 10, "98"),      # same time, later id wins
-        put(8, "zkb", "course", "art", 5, "11"),        # older time loses although it arrived later
-        put(9, "zkb", "Course", "x", 20, "1"),          # undeclared family (case differs)
-        (10, "scores", "baoniu", None, None, 15, "delete_row", None),
-        put(11, "baoniu", "grade", "", 16, "3"),        # newer than the delete: visible again
-        (12, "scores", "zkb", "course", None, 10, "delete_family", None),
-        put(13, "zkb", "course", "music", 11, ""),      # empty value is a value
-        (14, "scores", "zkb", None, None, 1, "delete_family", None),  # null family: no effect
+        put(1, "r7", "course", "violin", 40, "31"), put(2, "r7", "course", "violin", 40, "32"),  # same time: the later id wins
+        put(3, "r7", "course", "chess", 40, "70"), put(4, "r7", "course", "chess", 22, "12"),    # an older time loses
+        put(5, "r9", "course", "rowing", 30, "55"), put(6, "r9", "grade", "", 30, "2"),
+        (7, "scores", "r9", None, None, 35, "delete_row", None),
+        put(8, "r9", "grade", "", 36, "6"),             # newer than the delete: visible again
+        put(9, "r8", "grade ", "", 50, "9"),            # undeclared family
+        put(10, "r8", "course", "drama", 18, "44"),
+        (11, "scores", "r8", "course", None, 18, "delete_family", None),
+        put(12, "r8", "course", "opera", 19, ""),       # an empty value is a value
+        (13, "scores", "r8", None, None, 60, "delete_family", None),  # null family: no effect
     ]
     cur = C.current_cells(log(spark, rows), spark.createDataFrame(SCHEMAS, "table_name string, namespace string, family string, max_versions int"))
     got = sorted(tuple(r) for r in cur.select(*C.CELL_KEY, "cell_ts", "value").collect())
     got = [g[:5] + (bytes(g[5]),) for g in got]
     assert got == brute_force(rows, SCHEMAS)
-    assert ("scores", "zkb", "course", "music", 11, b"") in got
+    assert ("scores", "r8", "course", "opera", 19, b"") in got
 
 
 def test_int_values_and_json_escape(spark):
