@@ -1,8 +1,11 @@
 """Hashes of many text positions, exchanged between tasks in packed form.
 
-A row holds all hashes of one slice of texts that fall in one bucket: 4 to 8 bytes a hash and mostly
-2 a position, instead of a Spark row for each. A bucket receives a hash once per slice at most for
+A row holds all hashes of one slice of texts that fall in one bucket: 4 to 8 bytes a hash and one or
+two a position, instead of a Spark row for each. A bucket receives a hash once per slice at most for
 each text, so a passage that a third of all texts share does not fill one task.
+
+Positions are held as steps from the one before in the same text, low bytes first and high bytes, which
+are mostly zero, together at the end, where shuffle compression leaves nearly nothing of them.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 3 << 20
 # Bytes of text whose hashes meet in one bucket.
 BUCKET_BYTES = 16 << 20
-SCHEMA = "bucket int, resolved boolean, owner_keys binary, owner_ids binary, owner_sizes binary, hashes binary, positions binary, width int"
+SCHEMA = "bucket int, resolved boolean, owner_keys binary, owner_ids binary, owner_sizes binary, hashes binary, positions binary"
 HITS = "row_key long, hits binary"
 
 
@@ -37,6 +40,27 @@ class Postings:
         return Postings(self.keys[at], self.ids[at], self.positions[at], self.hashes[at])
 
 
+def to_steps(values: np.ndarray, firsts: np.ndarray) -> bytes:
+    """``values`` (32 bits at most) as steps that begin anew at ``firsts``: the bytes a step takes, then all lowest bytes, all second ones and so on."""
+    steps = np.diff(values.astype("<u4"), prepend=np.zeros(1, "<u4"))
+    steps[firsts] = values[firsts]
+    width = max(int(steps.max(initial=0)).bit_length() + 7 >> 3, 1)
+    return bytes([width]) + steps.view(np.uint8).reshape(-1, 4)[:, :width].T.tobytes()
+
+
+def from_steps(packed_values: bytes, sizes: np.ndarray | None = None) -> np.ndarray:
+    """The values that ``to_steps`` packed; ``sizes`` says how many follow each first one (default: all of them)."""
+    planes = np.frombuffer(packed_values, np.uint8, offset=1).reshape(packed_values[0], -1)
+    steps = np.zeros((planes.shape[1], 4), np.uint8)
+    steps[:, : len(planes)] = planes.T
+    steps = steps.view("<u4").ravel()
+    sums = np.cumsum(steps, dtype=np.uint32)
+    if sizes is not None:
+        firsts = np.cumsum(sizes) - sizes
+        sums -= np.repeat(sums[firsts] - steps[firsts], sizes)
+    return sums.astype(np.int64)
+
+
 def bucket_count(docs: DataFrame) -> int:
     """Buckets for all texts of ``docs``, each small enough for one task."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -50,10 +74,10 @@ def packed(postings: Postings, buckets: np.ndarray, resolved: bool, hash_type: s
     for at in np.split(order, bounds[1:]) if len(order) else []:
         part = postings.take(at)
         first = np.flatnonzero(np.append(True, np.diff(part.keys) != 0))
-        narrow = part.positions.max() < 1 << 16
+        sizes = np.diff(np.append(first, len(at)))
         yield {"bucket": int(buckets[at[0]]), "resolved": resolved, "owner_keys": part.keys[first].tobytes(), "owner_ids": part.ids[first].tobytes() if part.ids.any() else b"",
-               "owner_sizes": np.diff(np.append(first, len(at))).astype("<u4").tobytes(), "hashes": b"" if resolved else part.hashes.astype(hash_type).tobytes(),
-               "positions": part.positions.astype("<u2" if narrow else "<u4").tobytes(), "width": 2 if narrow else 4}
+               "owner_sizes": to_steps(sizes, np.arange(len(sizes))), "hashes": b"" if resolved else part.hashes.astype(hash_type).tobytes(),
+               "positions": to_steps(part.positions, first)}
 
 
 def to_batch(rows: list[dict]) -> pa.RecordBatch:
@@ -65,8 +89,8 @@ def unpacked(rows: pa.Table, hash_type: str = "<u8") -> Postings:
     """All entries of the given rows together."""
     parts = [np.zeros((4, 0), np.int64)]
     for row in rows.to_pylist():
-        sizes = np.frombuffer(row["owner_sizes"], "<u4")
-        positions = np.frombuffer(row["positions"], f"<u{row['width']}").astype(np.int64)
+        sizes = from_steps(row["owner_sizes"], np.ones(len(row["owner_keys"]) // 8, np.int64))
+        positions = from_steps(row["positions"], sizes)
         hashes = np.frombuffer(row["hashes"], hash_type).astype(np.uint64).view(np.int64) if row["hashes"] else np.zeros(len(positions), np.int64)
         ids = np.frombuffer(row["owner_ids"], np.int64) if row["owner_ids"] else np.zeros(len(sizes), np.int64)
         parts.append(np.stack([np.repeat(np.frombuffer(row["owner_keys"], np.int64), sizes), np.repeat(ids, sizes), positions, hashes]))
@@ -91,17 +115,14 @@ def answers(parts: list[Postings], buckets: int) -> pa.Table:
 
 
 def gathered(found: DataFrame) -> DataFrame:
-    """Rows of ``HITS``: one per text with any position, holding the width of a position in bytes and all of them."""
+    """Rows of ``HITS``: one per text with any position, holding all of them in order."""
 
     def by_text(rows: pa.Table) -> pa.Table:
         all_ = unpacked(rows)
-        order = np.argsort(all_.keys, kind="stable")
+        order = np.lexsort((all_.positions, all_.keys))
         keys, positions = all_.keys[order], all_.positions[order]
         first = np.flatnonzero(np.append(True, np.diff(keys) != 0)) if len(keys) else np.zeros(0, np.int64)
-        hits = []
-        for at in np.split(positions, first[1:]) if len(keys) else []:
-            width = 2 if at.max() < 1 << 16 else 4
-            hits.append(bytes([width]) + at.astype(f"<u{width}").tobytes())
+        hits = [to_steps(at, np.zeros(1, np.int64)) for at in np.split(positions, first[1:])] if len(keys) else []
         return pa.table({"row_key": pa.array(keys[first], pa.int64()), "hits": pa.array(hits, pa.binary())})
 
     return found.groupBy("bucket").applyInArrow(by_text, HITS)
@@ -109,5 +130,5 @@ def gathered(found: DataFrame) -> DataFrame:
 
 def positions_in(hits: pa.Array, firsts: np.ndarray) -> np.ndarray:
     """All positions of the gathered ``hits``, counted from where each text begins in its slice."""
-    found = [np.frombuffer(part, f"<u{part[0]}", offset=1).astype(np.int64) + first for part, first in zip(hits.to_pylist(), firsts, strict=False) if part]
+    found = [from_steps(part) + first for part, first in zip(hits.to_pylist(), firsts, strict=False) if part]
     return np.concatenate([np.zeros(0, np.int64), *found])
