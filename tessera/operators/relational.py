@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import bounded_broadcast
 
 
 def with_row_index(df: DataFrame, order: list[Column], name: str = "idx", partitions: int | None = None) -> DataFrame:
@@ -84,8 +83,3 @@ def upsert_totals(target: DataFrame, facts: DataFrame, key: str, amount: str, fa
     return target.join(sums, key, "full_outer").select(
         key, F.coalesce(F.col("_new"), F.col(amount)).cast(target.schema[amount].dataType).alias(amount)
     )
-
-
-def semi_join_small(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
-    """Semi join, broadcasting the key side only when it is proven small."""
-    return df.join(bounded_broadcast(keys.select(*on).distinct()), on, "left_semi")

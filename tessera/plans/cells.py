@@ -176,24 +176,30 @@ def cell_table_create(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cell_catalog(spark, schemas)
 
 
-def request_ingest_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream ``req-log`` records into a keyed cell table, exactly once per record."""
-    sink, checkpoint = stream_paths(spark, "request-cells")
+def request_ingest_cells(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                         source: DataFrame | None = None, every: str = "2 seconds") -> DataFrame:
+    """Stream ``req-log`` records into a keyed cell table, exactly once per record.
+
+    A later run on the same ``state_dir`` goes on where the last one stopped. The table is read until
+    all of it is stored; a live ``source`` of records is read in batches at the interval ``every``.
+    """
+    sink, checkpoint = stream_paths(spark, "request-cells", state_dir)
     quarantine = f"{sink}-quarantine"
-    stream = table_stream(spark, tables_dir, "inbound_messages").where(F.col("topic") == "req-log")
+    records = source if source is not None else table_stream(spark, tables_dir, "inbound_messages")
+    stream = records.where(F.col("topic") == "req-log")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch, sink, quarantine)
 
-    run_batches(stream, handle, checkpoint)
+    run_batches(stream, handle, checkpoint, every if source is not None else None)
     return read_cells(spark, sink)
 
 
 def user_latest_event_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay events as keyed messages into cells and count users per latest event type.
 
-    Events become messages (key = user, value = event type, offset = event id,
-    time = event time); they are staged as ordered files, streamed through the
+    Events become messages (key = user, value = event type, offset = place in
+    order of time, id and type); they are staged as ordered files, streamed through the
     same cell ingest as broker records, and the newest cell per user decides
     the user's latest type.
     """

@@ -77,12 +77,14 @@ def watch_word_counts(spark: SparkSession, folder: str, sink: str, checkpoint: s
     return partial.groupBy("word").agg(F.sum("n").cast("long").alias("n"))
 
 
-def custom_feed_stream(spark: SparkSession, tables_dir: str, lines_per_batch: int = 500) -> DataFrame:
+def custom_feed_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None, lines_per_batch: int | None = None) -> DataFrame:
     """Stream the access-log lines through the user-written feed source and collect every line once.
 
     Partition ends (one per log file) come from one small aggregate; the feed
     then delivers each file's lines in order, a bounded number per batch, and
-    the sink de-duplicates nothing because offsets never overlap.
+    the sink de-duplicates nothing because offsets never overlap. By default a
+    batch takes 500 lines of a file, or more if the longest would need over 50
+    batches. A later run on the same ``state_dir`` goes on where the last one stopped.
     """
     import json
     import os
@@ -93,7 +95,8 @@ def custom_feed_stream(spark: SparkSession, tables_dir: str, lines_per_batch: in
     lines = spark.read.parquet(path)
     ends = {r["log_file"]: int(r["m"]) for r in lines.groupBy("log_file").agg(F.max("line_no").alias("m")).collect()}
     spark.dataSource.register(LineFeed)
-    base = work_dir(spark, "line-feed")
+    base = state_dir or work_dir(spark, "line-feed")
+    lines_per_batch = lines_per_batch or max(500, max(ends.values(), default=0) // 50)
     stream = (
         spark.readStream.format("line_feed").option("path", path).option("ends", json.dumps(ends))
         .option("progress", f"{base}/progress").option("linesPerBatch", str(lines_per_batch)).load()

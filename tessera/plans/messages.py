@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.functions.requests import decode_requests, encode_request_value
 from tessera.functions.text import space_tokens
 from tessera.functions.traces import classify_envelopes, decimal_id, envelopes
+from tessera.operators.relational import with_row_index
 from tessera.session import bounded_broadcast, read_table, work_dir
 from tessera.streaming.ingest import merge_new_keys
 from tessera.streaming.panes import fold_tumbling, read_panes, run_pane_stream
@@ -37,17 +38,19 @@ def _records(spark: SparkSession, tables_dir: str, topic: str | None = None) ->
 
 
 def replay_events_as_messages(spark: SparkSession, tables_dir: str, files: int = 4):
-    """Stage ``events`` as broker messages in time order: key = user, value = type, offset = id.
+    """Stage ``events`` as broker messages in time order: key = user, value = type.
 
+    Offsets number the events by time, then id, then type, so events that share an id stay apart.
     Returns the staging folder and the message schema, ready for a file stream.
     """
     events = read_table(spark, tables_dir, "events").where(
         F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("event_type").isNotNull()
     )
+    events = with_row_index(events, [F.col("ts"), F.col("event_id"), F.col("event_type")], name="_offset")
     messages = events.select(
         F.lit("events").alias("topic"),
         F.lit(0).cast("int").alias("kafka_partition"),
-        F.col("event_id").alias("kafka_offset"),
+        F.col("_offset").alias("kafka_offset"),
         F.col("user_id").cast("string").alias("msg_key"),
         F.col("event_type").alias("msg_value"),
         F.col("ts").cast("timestamp").alias("arrival_ts"),
@@ -104,15 +107,16 @@ def request_records_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/requests")
 
 
-def request_records_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+def request_records_publish(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Encode decoded request rows as JSON messages and publish them through a checkpointed sink.
 
     The topic here is a folder of ``(key, value)`` records; with a broker,
-    :func:`tessera.sources.broker.publish` writes the same rows to Kafka.
+    :func:`tessera.sources.broker.publish` writes the same rows to Kafka. A later
+    run on the same ``state_dir`` publishes only records that are new.
     """
     accepted, _ = decoded_requests(spark, tables_dir)
-    base = work_dir(spark, "publish")
-    accepted.write.parquet(f"{base}/requests")
+    base = state_dir or work_dir(spark, "publish")
+    merge_new_keys(accepted, f"{base}/requests", ["kafka_partition", "kafka_offset"], "kafka_partition", "kafka_offset")
     rows = folder_stream(spark, f"{base}/requests", accepted.schema)
     messages = rows.select(
         "kafka_partition", "kafka_offset", F.col("msg_key").alias("key"), encode_request_value(rows).alias("value")
@@ -121,15 +125,20 @@ def request_records_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/topic")
 
 
-def message_dedup_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge re-delivered records into a clean table holding each record once."""
-    sink, checkpoint = stream_paths(spark, "message-compaction")
-    stream = table_stream(spark, tables_dir, "inbound_messages")
+def message_dedup_compaction(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                             source: DataFrame | None = None, every: str | None = None) -> DataFrame:
+    """Merge re-delivered records into a clean table holding each record once.
+
+    A later run on the same ``state_dir`` goes on where the last one stopped. ``source`` is a live
+    stream of records to read instead of the table, in batches at the interval ``every``.
+    """
+    sink, checkpoint = stream_paths(spark, "message-compaction", state_dir)
+    stream = source if source is not None else table_stream(spark, tables_dir, "inbound_messages")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_new_keys(batch, sink, RECORD_KEY, "kafka_partition", "kafka_offset", partition_by=["topic"])
 
-    run_batches(stream, handle, checkpoint)
+    run_batches(stream, handle, checkpoint, every)
     return spark.read.parquet(sink).select(
         "topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value", "arrival_ts"
     )
@@ -226,18 +235,21 @@ def recommendation_list_format(spark: SparkSession, tables_dir: str) -> DataFram
     return lists.select("item_id", F.concat(F.lit(f"{LIST_STAMP_MS}:"), F.col("recs")).alias("text"))
 
 
-def trace_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trace_recommendations(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                          source: DataFrame | None = None, every: str | None = None) -> DataFrame:
     """For each valid traced (user, item) event, the item's top similar candidates as one list.
 
     Traces are read as a checkpointed stream; each batch's malformed envelopes
     are quarantined, kept events are merged by key into the output, and the
-    newest list per user is kept in a keyed table.
+    newest list per user is kept in a keyed table. ``state_dir``, ``source`` and
+    ``every`` are as in :func:`message_dedup_compaction`.
     """
     lists = read_table(spark, tables_dir, "item_scores")
     top = ranked_candidates(lists, MAX_RECOMMENDATIONS)
-    base = work_dir(spark, "trace-recs")
-    top.write.parquet(f"{base}/lists")
-    stream = table_stream(spark, tables_dir, "inbound_messages").where(F.col("topic") == "item-trace")
+    base = state_dir or work_dir(spark, "trace-recs")
+    top.write.mode("overwrite").parquet(f"{base}/lists")
+    records = source if source is not None else table_stream(spark, tables_dir, "inbound_messages")
+    stream = records.where(F.col("topic") == "item-trace")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         recs = batch.sparkSession.read.parquet(f"{base}/lists")
@@ -255,7 +267,7 @@ def trace_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
         merge_new_keys(out, f"{base}/events", ["kafka_partition", "kafka_offset", "pos"], "kafka_partition",
                        "kafka_offset")
 
-    run_batches(stream, handle, f"{base}/checkpoint")
+    run_batches(stream, handle, f"{base}/checkpoint", every)
     events = spark.read.parquet(f"{base}/events")
     newest = events.groupBy("user_id").agg(
         F.max_by(F.struct("item_id", "recs"), F.struct("arrival_ts", "kafka_partition", "kafka_offset", "pos"))

@@ -8,7 +8,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.clustering import LDA, BisectingKMeans, GaussianMixture, KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, HashingTF, Tokenizer
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, Tokenizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -88,7 +88,9 @@ def decision_tree_runner(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def accuracy(df):
         scored = model.transform(df.join(index, "label", "left"))
-        return scored.agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("prediction") == F.col("y")).cast("double")).alias("a"))
+        # A label that training never saw has no index and counts as wrong.
+        right = F.coalesce(F.col("prediction") == F.col("y"), F.lit(False))
+        return scored.agg(F.count(F.lit(1)).alias("n"), F.avg(right.cast("double")).alias("a"))
 
     tr, te = accuracy(train).first(), accuracy(test).first()
     classes = index.count()
@@ -156,11 +158,11 @@ def topic_model(spark: SparkSession, tables_dir: str, k: int = 20, vocab: int =
     docs = read_table(spark, tables_dir, "documents").where(F.col("text").isNotNull())
     tokens = docs.select("doc_id", F.filter(drop_stop_words(whitespace_tokens("text"), EXTRA_STOP_WORDS),
                                            lambda t: t != "").alias("tokens"))
-    cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocab).fit(tokens)
-    counted = cv.transform(tokens)
+    frequent = tokens.select(F.explode("tokens").alias("term")).groupBy("term").count().orderBy(F.desc("count"), "term").limit(vocab)
+    terms = [r.term for r in frequent.collect()]
+    counted = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="features").transform(tokens)
     counted = counted.where(F.aggregate(vector_to_array("features"), F.lit(0.0), lambda a, x: a + x) > 0).persist()
     model = LDA(k=k, maxIter=10, seed=SEED).fit(counted)
-    terms = cv.vocabulary
     vocab_df = spark.createDataFrame(list(enumerate(terms)), "term_index int, term string")
     top = model.describeTopics(10).select(
         "topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("rank", "t")

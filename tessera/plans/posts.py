@@ -49,13 +49,14 @@ def top_k_counts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "user_id", "n")
 
 
-def recoverable_post_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recoverable_post_word_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Word counts per 1-second window, each micro-batch's counts appended to a folder by batch.
 
     A replayed micro-batch overwrites its own folder, so restarts never
     duplicate output; windows spanning several micro-batches are summed on read.
+    A later run on the same ``state_dir`` goes on where the last one stopped.
     """
-    sink, checkpoint = stream_paths(spark, "recoverable-word-counts")
+    sink, checkpoint = stream_paths(spark, "recoverable-word-counts", state_dir)
     words = _words(_post_stream(spark, tables_dir))
     run_pane_stream(words, "posted_at", ["word"], 1, 1, sink, checkpoint)
     panes = read_panes(spark, sink)

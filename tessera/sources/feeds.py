@@ -3,8 +3,8 @@
 The feed exposes a line table ``(log_file, line_no, line)`` with one partition
 per ``log_file`` and the line number as the partition's offset. Each
 micro-batch advances every partition by at most ``linesPerBatch`` lines.
-Offsets committed after a batch are saved per partition in the progress
-folder, so a restarted reader continues from them instead of from the start.
+The end of each planned batch is saved per partition in the progress folder, so
+a restarted reader steps on from there; Spark itself repeats a batch that did not finish.
 Each partition reads only its own offset range from the Parquet table, pushing
 the range down as a row-group filter.
 """
@@ -28,7 +28,7 @@ class LineRange(InputPartition):
 
 class LineFeed(DataSource):
     """Options: ``path`` (Parquet line table), ``ends`` (JSON: file -> last line number),
-    ``progress`` (folder for committed offsets) and ``linesPerBatch``."""
+    ``progress`` (folder for the offsets reached) and ``linesPerBatch``."""
 
     @classmethod
     def name(cls) -> str:
@@ -58,12 +58,12 @@ class LineFeedReader(DataSourceStreamReader):
         self.ends = {k: int(v) for k, v in json.loads(options["ends"]).items()}
         self.progress = local_path(options["progress"])
         self.step = int(options.get("linesPerBatch", "500"))
-        self.current = self._committed() or self.initialOffset()
+        self.current = self._reached() or self.initialOffset()
 
     def _progress_file(self) -> str:
-        return os.path.join(self.progress, "committed.json")
+        return os.path.join(self.progress, "reached.json")
 
-    def _committed(self) -> dict | None:
+    def _reached(self) -> dict | None:
         try:
             with open(self._progress_file()) as fh:
                 return {k: int(v) for k, v in json.load(fh).items()}
@@ -78,6 +78,8 @@ class LineFeedReader(DataSourceStreamReader):
         return dict(self.current)
 
     def partitions(self, start: dict, end: dict):
+        self.current = {f: max(int(n), self.current.get(f, 0)) for f, n in end.items()}
+        self._save(self.current)
         return [LineRange(f, int(start.get(f, 0)), int(end[f])) for f in sorted(end) if int(end[f]) > int(start.get(f, 0))]
 
     def read(self, partition: LineRange):
@@ -90,7 +92,7 @@ class LineFeedReader(DataSourceStreamReader):
         for row in sorted(table.to_pylist(), key=lambda r: r["line_no"]):
             yield row["log_file"], row["line_no"], row["line"]
 
-    def commit(self, end: dict) -> None:
+    def _save(self, end: dict) -> None:
         os.makedirs(self.progress, exist_ok=True)
         tmp = self._progress_file() + ".tmp"
         with open(tmp, "w") as fh:

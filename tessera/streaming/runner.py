@@ -12,7 +12,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from tessera.session import read_table, work_dir
 
@@ -64,13 +63,16 @@ def run_append(stream: DataFrame, sink: str, checkpoint: str, partition_by: list
 
 
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                output_mode: str = "append") -> None:
-    """Run ``handler(batch_df, batch_id)`` for every micro-batch until input is drained."""
+                every: str | None = None) -> None:
+    """Run ``handler(batch_df, batch_id)`` for every micro-batch until input is drained.
+
+    With ``every`` (such as "2 seconds") a batch starts at that interval and the stream runs until it is stopped.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
+        stream.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(handler)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
         .awaitTermination()
     )
@@ -81,30 +83,7 @@ def write_batch_partition(df: DataFrame, sink: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
 
-def run_updates(stream: DataFrame, sink: str, checkpoint: str) -> None:
-    """Run an aggregating stream in update mode; each batch's changed rows go to their own partition."""
-
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, sink, batch_id)
-
-    run_batches(stream, handler, checkpoint, output_mode="update")
-
-
-def latest_updates(spark: SparkSession, sink: str, key_cols: list[str]) -> DataFrame:
-    """Fold an update-mode sink into final rows: per key, the row of the newest batch."""
-    rows = spark.read.parquet(sink)
-    value_cols = [c for c in rows.columns if c not in key_cols and c != "batch_id"]
-    latest = F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col("batch_id")).alias("_v")
-    return rows.groupBy(*key_cols).agg(latest).select(*key_cols, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
-
-
-def stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    """A fresh (sink, checkpoint) pair of folders for one job run."""
-    base = work_dir(spark, name)
+def stream_paths(spark: SparkSession, name: str, state_dir: str | None = None) -> tuple[str, str]:
+    """The (sink, checkpoint) folders of a job: in ``state_dir``, where a later run goes on, or new ones."""
+    base = state_dir or work_dir(spark, name)
     return os.path.join(base, "out"), os.path.join(base, "checkpoint")
-
-
-def ordered_rank(order: list, partition: list | None = None):
-    """``row_number`` over a window, used only over small, already-aggregated rows."""
-    w = Window.partitionBy(*(partition or [])).orderBy(*order)
-    return F.row_number().over(w)

@@ -45,8 +45,3 @@ def window_ends(pane, length: int, step: int) -> Column:
     first = (F.floor(p / F.lit(s)).cast("long") + 1) * F.lit(s)
     last = F.floor((p + F.lit(length * MICROS)) / F.lit(s)).cast("long") * F.lit(s)
     return F.transform(F.sequence(first, last, F.lit(s)), lambda e: F.timestamp_micros(e))
-
-
-def sliding_ends_of(col, length: int, step: int) -> Column:
-    """Window ends holding one timestamp (use on rows only when ``length / step`` is small)."""
-    return window_ends(pane_start(col, length, step), length, step)
