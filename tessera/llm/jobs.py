@@ -8,8 +8,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, language_id, packing, quality_rules, simhash_dedup, subword_lattice, substring_dedup, suffix_dedup, token_counts, url_filter
-from tessera.session import read_table, work_dir
+from tessera.llm import centroid_clusters, decontamination, language_id, minhash_dedup, packing, quality_rules, simhash_dedup, source_divergence, subword_lattice, substring_dedup, suffix_dedup, token_counts, url_filter
+from tessera.llm.staging import stored
+from tessera.session import read_table
 
 URL_RULES = [
     url_filter.Rule("com", "/", "allow"),
@@ -29,13 +30,6 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new shared folder and read it back, so later steps and retries don't compute it again."""
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learned from the labelled documents of two folds in three."""
     docs = read_table(spark, tables_dir, "documents")
@@ -104,3 +98,19 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes of every document in strings of 400 bytes that the corpus holds more than once."""
     return suffix_dedup.find_repeats(read_table(spark, tables_dir, "documents")).drop("spans")
+
+
+def document_jaccard_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word runs."""
+    return minhash_dedup.group_documents(read_table(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sixteen clusters of the embeddings, started from vectors picked by the checksum of their ids."""
+    order = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    return centroid_clusters.cluster_vectors(read_table(spark, tables_dir, "embeddings"), order)
+
+
+def source_word_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the word use of each source differs from others in its language, and the words that set it apart."""
+    return source_divergence.audit_sources(read_table(spark, tables_dir, "documents"))
