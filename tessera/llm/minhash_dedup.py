@@ -189,7 +189,8 @@ def group_documents(docs: DataFrame, percent: int = 85, size: int = 3) -> DataFr
     hubs = members.groupBy("bucket").agg(F.min("row").alias("hub"), F.max("row").alias("last")).filter("hub < last").drop("last")
     pairs = stored(members.join(hubs, "bucket").filter("row > hub").select("row", "hub").distinct(), "minhash-pairs")
     needed = pairs.select(F.explode(F.array("row", "hub")).alias("row")).distinct()
-    texts = stored(signed.select("row", "text").join(needed, "row", "left_semi"), "minhash-texts")
+    # A merge join at every size: the rows needed grow with the corpus, so a broadcast would only suit small ones.
+    texts = stored(signed.select("row", "text").join(needed.hint("merge"), "row", "left_semi"), "minhash-texts")
     compared = stored(compare_with_hubs(pairs, texts, percent, size), "minhash-compared")
     links = compared.filter("linked").select(F.col("row").alias("src"), F.col("hub").alias("dst"))
     more = stored(links_beside_hubs(compared, connected_components(links), percent), "minhash-links")
