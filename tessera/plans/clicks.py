@@ -15,7 +15,8 @@ from pyspark.sql.types import StringType
 from tessera.operators.udf import fold_by_key, map_column
 from tessera.session import bounded_broadcast, read_table, work_dir
 from tessera.streaming.panes import fold_windows, read_panes, run_pane_stream
-from tessera.streaming.runner import folder_stream, run_append, stage_batches, stream_paths, table_stream
+from tessera.streaming.runner import folder_stream, run_distinct_batches, stage_batches, stream_paths, table_stream, write_batch_partition
+from tessera.streaming.state import LatestState, MergedState
 from tessera.streaming.windows import pane_start, tumbling_start, window_ends
 
 MICROS = 1_000_000
@@ -26,7 +27,7 @@ def _views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _view_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table_stream(spark, tables_dir, "page_views").dropDuplicates(["view_id"])
+    return table_stream(spark, tables_dir, "page_views")
 
 
 def _tumbling(spark: SparkSession, sink: str, keys: list[str], name: str) -> DataFrame:
@@ -37,14 +38,14 @@ def _tumbling(spark: SparkSession, sink: str, keys: list[str], name: str) -> Dat
 def page_counts_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Views per URL in each 1-second batch of view time."""
     sink, checkpoint = stream_paths(spark, "page-counts")
-    run_pane_stream(_view_stream(spark, tables_dir), "view_ts", ["url"], 1, 1, sink, checkpoint)
+    run_pane_stream(_view_stream(spark, tables_dir), "view_ts", ["url"], 1, 1, sink, checkpoint, once=["view_id"])
     return _tumbling(spark, sink, ["url"], "batch_start")
 
 
 def sliding_page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Views per URL over 10-second windows ending every 2 seconds."""
     sink, checkpoint = stream_paths(spark, "sliding-page-counts")
-    run_pane_stream(_view_stream(spark, tables_dir), "view_ts", ["url"], 10, 2, sink, checkpoint)
+    run_pane_stream(_view_stream(spark, tables_dir), "view_ts", ["url"], 10, 2, sink, checkpoint, once=["view_id"])
     return fold_windows(read_panes(spark, sink), ["url"], 10, 2)
 
 
@@ -53,43 +54,74 @@ ERROR_RATE_CUTOFF_S = 60
 ERROR_RATE_FLAG = 0.05
 
 
-def zip_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def zip_error_rates(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Share of non-200 responses per zip over 30-second windows every 2 seconds, flagged above 5%.
 
     A row counts for a window only when it arrived at most 60 s after the
     window's end. Rows are pre-aggregated per 2-second pane together with the
     earliest window end they may still count for, so the cut-off stays exact.
+
+    Views are streamed in the order of arrival. Once a view has arrived more than 60 s after a window's end, the window is
+    final and written out once, and only panes of open windows are kept for the next batch. Windows still open when the
+    stream has read everything are returned as they stand. A later run on the same ``state_dir`` goes on from there.
     """
     length, step = 30, 2
-    views = _views(spark, tables_dir).dropDuplicates(["view_id"]).where(F.col("zip_code").isNotNull())
+    sink, checkpoint = stream_paths(spark, "zip-error-rates", state_dir)
+    arrived = MergedState(spark, f"{checkpoint}-arrived", [], {"until": F.max})
+    open_panes = LatestState(spark, f"{checkpoint}-open")
     s = step * MICROS
     earliest_end = (
         F.ceil((F.unix_micros("arrival_ts") - F.lit(ERROR_RATE_CUTOFF_S * MICROS)) / F.lit(s)).cast("long") * F.lit(s)
     )
-    panes = views.groupBy(
-        pane_start("view_ts", length, step).alias("pane"), "zip_code", earliest_end.alias("_min_end")
-    ).agg(F.count(F.lit(1)).alias("views"), F.count_if(F.col("status") != 200).alias("errors"))
-    spread = panes.select(
-        F.explode(window_ends("pane", length, step)).alias("window_end"), "zip_code", "_min_end", "views", "errors"
-    ).where(F.unix_micros("window_end") >= F.col("_min_end"))
-    counts = spread.groupBy("window_end", "zip_code").agg(
-        F.sum("views").cast("long").alias("views"), F.sum("errors").cast("long").alias("errors")
-    )
+
+    def last_final(state: DataFrame | None) -> int:
+        """Windows that end before this time (epoch microseconds) are final."""
+        until = state.first()["until"] if state is not None else None
+        return 0 if until is None else until - ERROR_RATE_CUTOFF_S * MICROS
+
+    def handle(views: DataFrame, batch_id: int) -> None:
+        panes = views.where(F.col("zip_code").isNotNull()).groupBy(
+            pane_start("view_ts", length, step).alias("pane"), "zip_code", earliest_end.alias("min_end")
+        ).agg(F.count(F.lit(1)).alias("views"), F.count_if(F.col("status") != 200).alias("errors"))
+        before = open_panes.before(batch_id)
+        panes = (panes if before is None else panes.unionByName(before)).persist()
+        arrived.add(views.agg(F.max(F.unix_micros("arrival_ts")).alias("until")), batch_id)
+        was, now = last_final(arrived.before(batch_id)), last_final(arrived.before(batch_id + 1))
+        end = F.unix_micros("window_end")
+        write_batch_partition(_zip_windows(panes, length, step).where((end >= was) & (end < now)), sink, batch_id)
+        open_panes.put(panes.where(F.unix_micros("pane") + length * MICROS >= now), batch_id)
+        panes.unpersist()
+
+    run_distinct_batches(_view_stream(spark, tables_dir), handle, checkpoint, ["view_id"], "view_ts")
+    still_open = _zip_windows(open_panes.before(), length, step).where(F.unix_micros("window_end") >= last_final(arrived.before()))
     rate = F.col("errors").cast("double") / F.col("views").cast("double")
-    return counts.where(F.col("views") > 0).select(
+    return spark.read.parquet(sink).drop("batch_id").unionByName(still_open).select(
         "window_end", "zip_code", "views", "errors", rate.alias("rate"), (rate > ERROR_RATE_FLAG).alias("flagged")
     )
 
 
-def active_user_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _zip_windows(panes: DataFrame, length: int, step: int) -> DataFrame:
+    """Views and errors per window and zip, each pane counting only for windows that end at its ``min_end`` or later."""
+    spread = panes.select(
+        F.explode(window_ends("pane", length, step)).alias("window_end"), "zip_code", "min_end", "views", "errors"
+    ).where(F.unix_micros("window_end") >= F.col("min_end"))
+    return spread.groupBy("window_end", "zip_code").agg(
+        F.sum("views").cast("long").alias("views"), F.sum("errors").cast("long").alias("errors")
+    )
+
+
+def active_user_windows(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Exact distinct users over 15-second windows ending every 2 seconds.
 
-    Distinct (pane, user) pairs are computed once per 1-second pane and only
-    those pairs are copied into the windows holding the pane.
+    A stream writes each batch's distinct (pane, user) pairs per 1-second pane, and only those pairs are copied into the
+    windows holding the pane. Windows are folded when read, so late views count, and the stream itself keeps no state. A
+    later run on the same ``state_dir`` reads new views only.
     """
     length, step = 15, 2
-    views = _views(spark, tables_dir).where(F.col("user_id").isNotNull())
-    pairs = views.select(pane_start("view_ts", length, step).alias("pane"), "user_id").distinct()
+    sink, checkpoint = stream_paths(spark, "active-users", state_dir)
+    views = _view_stream(spark, tables_dir).where(F.col("user_id").isNotNull())
+    run_pane_stream(views, "view_ts", ["user_id"], length, step, sink, checkpoint)
+    pairs = read_panes(spark, sink).select("pane", "user_id").distinct()
     spread = pairs.select(F.explode(window_ends("pane", length, step)).alias("window_end"), "user_id").distinct()
     return spread.groupBy("window_end").agg(F.count(F.lit(1)).alias("users"))
 
@@ -98,11 +130,12 @@ def page_view_user_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Join each page-view batch to the static table of known users; unknown users drop out."""
     sink, checkpoint = stream_paths(spark, "view-user-join")
     users = bounded_broadcast(read_table(spark, tables_dir, "site_users"))
-    joined = _view_stream(spark, tables_dir).join(users, "user_id").select(
-        "view_id", "view_ts", "url", "user_id", "user_name"
-    )
-    run_append(joined, sink, checkpoint)
-    return spark.read.parquet(sink)
+
+    def handle(views: DataFrame, batch_id: int) -> None:
+        write_batch_partition(views.join(users, "user_id").select("view_id", "view_ts", "url", "user_id", "user_name"), sink, batch_id)
+
+    run_distinct_batches(_view_stream(spark, tables_dir), handle, checkpoint, ["view_id"], "view_ts")
+    return spark.read.parquet(sink).drop("batch_id")
 
 
 # Views arriving more than this many seconds after they happened count as late.

@@ -65,21 +65,21 @@ def replay_events_as_messages(spark: SparkSession, tables_dir: str, files: int =
 def message_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct records per 2-second arrival batch, counted by a checkpointed stream."""
     sink, checkpoint = stream_paths(spark, "message-batch-counts")
-    stream = table_stream(spark, tables_dir, "inbound_messages").dropDuplicates(RECORD_KEY)
-    run_pane_stream(stream, "arrival_ts", [], 2, 2, sink, checkpoint)
+    stream = table_stream(spark, tables_dir, "inbound_messages")
+    run_pane_stream(stream, "arrival_ts", [], 2, 2, sink, checkpoint, once=RECORD_KEY)
     return fold_tumbling(read_panes(spark, sink), [], "batch_start")
 
 
 def message_value_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 2-second batch, counts of the space-separated words of request-log values."""
     sink, checkpoint = stream_paths(spark, "message-word-counts")
-    stream = (
-        table_stream(spark, tables_dir, "inbound_messages")
-        .where((F.col("topic") == "req-log") & F.col("msg_value").isNotNull())
-        .dropDuplicates(["kafka_partition", "kafka_offset"])
-    )
-    words = stream.select("arrival_ts", F.explode(space_tokens("msg_value")).alias("word"))
-    run_pane_stream(words, "arrival_ts", ["word"], 2, 2, sink, checkpoint)
+    stream = table_stream(spark, tables_dir, "inbound_messages").where(
+        (F.col("topic") == "req-log") & F.col("msg_value").isNotNull())
+
+    def words(records: DataFrame) -> DataFrame:
+        return records.select("arrival_ts", F.explode(space_tokens("msg_value")).alias("word"))
+
+    run_pane_stream(stream, "arrival_ts", ["word"], 2, 2, sink, checkpoint, once=RECORD_KEY, prepare=words)
     return fold_tumbling(read_panes(spark, sink), ["word"], "batch_start")
 
 
@@ -296,18 +296,18 @@ def group_value_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 def post_union_grep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 1-second batch, records of the post and message streams whose text contains 'the'."""
     sink, checkpoint = stream_paths(spark, "union-grep")
-    posts = table_stream(spark, tables_dir, "short_posts").dropDuplicates(["post_id"]).select(
+    posts = table_stream(spark, tables_dir, "short_posts").select(
         F.lit("posts").alias("stream"), F.col("post_id").cast("string").alias("id"),
         F.col("body").alias("text"), F.col("posted_at").alias("t"),
     )
-    msgs = table_stream(spark, tables_dir, "inbound_messages").dropDuplicates(RECORD_KEY).select(
+    msgs = table_stream(spark, tables_dir, "inbound_messages").select(
         F.lit("messages").alias("stream"),
         F.concat_ws("/", "topic", F.col("kafka_partition").cast("string"), F.col("kafka_offset").cast("string"))
         .alias("id"),
         F.col("msg_value").alias("text"), F.col("arrival_ts").alias("t"),
     )
     hits = posts.unionByName(msgs).where(F.col("text").contains("the"))
-    run_pane_stream(hits, "t", [], 1, 1, sink, checkpoint)
+    run_pane_stream(hits, "t", [], 1, 1, sink, checkpoint, once=["stream", "id"])
     return fold_tumbling(read_panes(spark, sink), [], "batch_start")
 
 

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import hashtags, space_tokens
-from tessera.session import read_table, work_dir
+from tessera.session import read_table
 from tessera.streaming.panes import fold_windows, read_panes, run_pane_stream
-from tessera.streaming.runner import run_batches, stream_paths, table_stream, write_batch_partition
+from tessera.streaming.runner import run_batches, run_distinct_batches, stream_paths, table_stream, write_batch_partition
 from tessera.streaming.sketches import count_min_estimates, count_min_table
-from tessera.streaming.windows import pane_start, tumbling_start, window_ends
+from tessera.streaming.state import MergedState
+from tessera.streaming.windows import tumbling_start
 
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _post_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table_stream(spark, tables_dir, "short_posts").dropDuplicates(["post_id"])
+    return table_stream(spark, tables_dir, "short_posts")
 
 
 def _words(posts: DataFrame) -> DataFrame:
@@ -57,8 +58,7 @@ def recoverable_post_word_counts(spark: SparkSession, tables_dir: str, state_dir
     A later run on the same ``state_dir`` goes on where the last one stopped.
     """
     sink, checkpoint = stream_paths(spark, "recoverable-word-counts", state_dir)
-    words = _words(_post_stream(spark, tables_dir))
-    run_pane_stream(words, "posted_at", ["word"], 1, 1, sink, checkpoint)
+    run_pane_stream(_post_stream(spark, tables_dir), "posted_at", ["word"], 1, 1, sink, checkpoint, once=["post_id"], prepare=_words)
     panes = read_panes(spark, sink)
     return panes.groupBy(F.col("pane").alias("window_start"), "word").agg(F.sum("n").cast("long").alias("n"))
 
@@ -66,8 +66,7 @@ def recoverable_post_word_counts(spark: SparkSession, tables_dir: str, state_dir
 def post_sliding_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts over 10-minute windows ending every 2 seconds, zero counts omitted."""
     sink, checkpoint = stream_paths(spark, "sliding-word-counts")
-    words = _words(_post_stream(spark, tables_dir))
-    run_pane_stream(words, "posted_at", ["word"], 600, 2, sink, checkpoint)
+    run_pane_stream(_post_stream(spark, tables_dir), "posted_at", ["word"], 600, 2, sink, checkpoint, once=["post_id"], prepare=_words)
     return fold_windows(read_panes(spark, sink), ["word"], 600, 2)
 
 
@@ -91,7 +90,7 @@ def post_batch_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
         batch.createOrReplaceTempView("post_batch")
         write_batch_partition(batch.sparkSession.sql(POST_BATCH_SQL), sink, batch_id)
 
-    run_batches(stream, handle, checkpoint)
+    run_distinct_batches(stream, handle, checkpoint, ["post_id"], "posted_at")
     partial = spark.read.parquet(sink)
     return partial.groupBy("batch_start", "lang").agg(
         F.sum("posts").cast("long").alias("posts"), F.count_distinct("user_id").alias("users")
@@ -102,27 +101,40 @@ def post_batch_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 RUNNING_SEED = {"the": 1000, "and": 1}
 
 
-def running_word_counts(spark: SparkSession, tables_dir: str, chunk_seconds: int = 60) -> DataFrame:
-    """For every word occurrence, the seeded running total of that word in stream order.
+def running_totals(words: DataFrame, before: DataFrame, chunk_seconds: int = 60) -> DataFrame:
+    """Number each word's occurrences in stream order (posted_at, post_id, pos), going on from the totals ``before``.
 
-    Stream order is (posted_at, post_id, position). A hot word is not ranked in
-    one task: occurrences are cut into time chunks, each chunk's count gets a
-    prefix sum over the (small) per-word chunk table, and occurrences are
-    numbered within their (word, chunk) only.
+    A hot word is not ranked in one task: occurrences are cut into time chunks, each chunk's count gets a
+    prefix sum over the (small) per-word chunk table, and occurrences are numbered within their (word, chunk) only.
     """
-    words = _words(_posts(spark, tables_dir)).withColumn("_chunk", tumbling_start("posted_at", chunk_seconds))
-    seed = spark.createDataFrame(list(RUNNING_SEED.items()), "word string, seed long")
+    words = words.withColumn("_chunk", tumbling_start("posted_at", chunk_seconds))
     chunks = words.groupBy("word", "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("word").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = chunks.select("word", "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    earlier = Window.partitionBy("word").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunks.join(before, "word", "left").select(
+        "word", "_chunk", (F.coalesce(F.col("n"), F.lit(0)) + F.coalesce(F.sum("_n").over(earlier), F.lit(0))).alias("_off"))
     within = Window.partitionBy("word", "_chunk").orderBy("posted_at", "post_id", "pos")
-    numbered = words.withColumn("_i", F.row_number().over(within))
-    # The seed holds one row per seeded word: a fixed, tiny side.
-    out = numbered.join(offsets, ["word", "_chunk"]).join(F.broadcast(seed), "word", "left")
-    return out.select(
-        "post_id", "pos", "word",
-        (F.coalesce(F.col("seed"), F.lit(0)) + F.col("_off") + F.col("_i")).cast("long").alias("running"),
-    )
+    numbered = words.withColumn("_i", F.row_number().over(within)).join(offsets, ["word", "_chunk"])
+    return numbered.select("post_id", "pos", "word", (F.col("_off") + F.col("_i")).cast("long").alias("running"))
+
+
+def running_word_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """For every word occurrence, the seeded running total of that word, counted by a stream.
+
+    Totals are kept per word across micro-batches and restarts and never expire. Each batch counts on from them in the
+    order of posting; a post that comes in a later batch than its neighbours is counted there. A later run on the same
+    ``state_dir`` goes on with the stored totals and reads new posts only.
+    """
+    sink, checkpoint = stream_paths(spark, "running-word-counts", state_dir)
+    totals = MergedState(spark, f"{checkpoint}-totals", ["word"], {"n": F.sum})
+    totals.seed(spark.createDataFrame(list(RUNNING_SEED.items()), "word string, n long"))
+
+    def handle(posts: DataFrame, batch_id: int) -> None:
+        words = _words(posts)
+        write_batch_partition(running_totals(words, totals.before(batch_id)), sink, batch_id)
+        totals.add(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), batch_id)
+
+    run_distinct_batches(_post_stream(spark, tables_dir), handle, checkpoint, ["post_id"], "posted_at")
+    return spark.read.parquet(sink).drop("batch_id")
 
 
 TREND_LENGTHS = (60, 10)
@@ -130,20 +142,23 @@ TREND_STEP = 2
 TREND_TOP = 10
 
 
-def trending_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top 10 hashtags and the number of distinct tags over 60 s and 10 s windows every 2 s."""
-    posts = _posts(spark, tables_dir).where(F.col("body").isNotNull())
-    tags = posts.select("posted_at", F.explode(hashtags(space_tokens("body"))).alias("t")).select(
-        "posted_at", F.col("t.tag").alias("tag")
-    )
-    panes = tags.groupBy(pane_start("posted_at", 2, TREND_STEP).alias("pane"), "tag").agg(F.count(F.lit(1)).alias("n"))
-    panes = panes.persist()
+def trending_hashtags(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Top 10 hashtags and the number of distinct tags over 60 s and 10 s windows every 2 s.
+
+    A stream counts tags per 2-second pane, batch by batch; windows are folded from the panes when read, so a late post
+    still counts. A later run on the same ``state_dir`` reads new posts only.
+    """
+    sink, checkpoint = stream_paths(spark, "trending-hashtags", state_dir)
+
+    def tags(posts: DataFrame) -> DataFrame:
+        found = posts.where(F.col("body").isNotNull()).select("posted_at", F.explode(hashtags(space_tokens("body"))).alias("t"))
+        return found.select("posted_at", F.col("t.tag").alias("tag"))
+
+    run_pane_stream(_post_stream(spark, tables_dir), "posted_at", ["tag"], 2, TREND_STEP, sink, checkpoint, once=["post_id"], prepare=tags)
     results = []
     for length in TREND_LENGTHS:
-        windows = panes.select(F.explode(window_ends("pane", length, TREND_STEP)).alias("window_end"), "tag", "n")
-        counts = windows.groupBy("window_end", "tag").agg(F.sum("n").cast("long").alias("n"))
         w = Window.partitionBy("window_end")
-        ranked = counts.select(
+        ranked = fold_windows(read_panes(spark, sink), ["tag"], length, TREND_STEP).select(
             "window_end", "tag", "n",
             F.row_number().over(w.orderBy(F.col("n").desc(), F.col("tag").asc())).alias("rank"),
             F.count(F.lit(1)).over(w).alias("distinct_tags"),
@@ -160,33 +175,34 @@ CMS_EPS, CMS_DELTA, CMS_SEED, HEAVY_SHARE = 0.01, 0.001, 1, 0.001
 HEAVY_TOP = 10
 
 
-def heavy_hitter_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+def heavy_hitter_users(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Approximate top 10 users per 10-second batch and overall from Count-Min sketches, with exact counts.
 
-    Each batch's sketch is a small counter table; the overall sketch is their
-    sum, so sketches merge across batches and restarts without rereading rows.
+    A stream adds each micro-batch's counters to the overall sketch, which is kept across batches and restarts, and counts
+    posts per user beside it for comparison. At most 1 / ``HEAVY_SHARE`` users can hold the least share, and only those are
+    looked up in the sketch. A later run on the same ``state_dir`` merges into the stored sketch and reads new posts only.
     Scope -1 stands for the whole stream.
     """
     width, depth = ceil(e / CMS_EPS), ceil(log(1 / CMS_DELTA))
-    posts = _posts(spark, tables_dir).select(
-        F.unix_micros(tumbling_start("posted_at", 10)).alias("scope"), "user_id"
-    )
-    base = work_dir(spark, "heavy-hitters")
-    count_min_table(posts, ["scope"], "user_id", width, depth, CMS_SEED).write.parquet(f"{base}/batch_sketches")
-    batch_sketch = spark.read.parquet(f"{base}/batch_sketches")
-    overall_sketch = batch_sketch.groupBy("d", "b").agg(F.sum("c").alias("c")).withColumn("scope", F.lit(-1).cast("long"))
-    sketches = batch_sketch.unionByName(overall_sketch)
-    exact_batch = posts.groupBy("scope", "user_id").agg(F.count(F.lit(1)).alias("exact"))
-    exact_all = posts.groupBy("user_id").agg(F.count(F.lit(1)).alias("exact")).withColumn("scope", F.lit(-1).cast("long"))
-    exact = exact_batch.unionByName(exact_all)
+    _, checkpoint = stream_paths(spark, "heavy-hitters", state_dir)
+    counted = MergedState(spark, f"{checkpoint}-counts", ["scope", "user_id"], {"exact": F.sum})
+    sketch = MergedState(spark, f"{checkpoint}-sketch", ["d", "b"], {"c": F.sum})
+
+    def handle(posts: DataFrame, batch_id: int) -> None:
+        batches = posts.groupBy(F.unix_micros(tumbling_start("posted_at", 10)).alias("scope"), "user_id").agg(F.count(F.lit(1)).alias("exact"))
+        both = F.explode(F.array(F.col("scope"), F.lit(-1).cast("long"))).alias("scope")
+        counted.add(batches.select(both, "user_id", "exact"), batch_id)
+        sketch.add(count_min_table(batches, [], "user_id", width, depth, CMS_SEED, F.col("exact")), batch_id)
+
+    run_distinct_batches(_post_stream(spark, tables_dir), handle, checkpoint, ["post_id"], "posted_at")
+    exact = counted.before()
     sizes = exact.groupBy("scope").agg(F.sum("exact").alias("_N"))
-    est = count_min_estimates(exact.select("scope", "user_id"), sketches, ["scope"], "user_id", width, depth, CMS_SEED)
-    joined = est.join(exact, ["scope", "user_id"]).join(sizes, "scope")
-    heavy = joined.where(
-        (F.col("estimate") >= HEAVY_SHARE * F.col("_N")) & (F.col("exact") >= HEAVY_SHARE * F.col("_N"))
-    )
+    heavy = exact.join(sizes, "scope").where(F.col("exact") >= HEAVY_SHARE * F.col("_N"))
+    batch_sketches = count_min_table(exact.where("scope >= 0"), ["scope"], "user_id", width, depth, CMS_SEED, F.col("exact"))
+    sketches = batch_sketches.unionByName(sketch.before().withColumn("scope", F.lit(-1).cast("long")))
+    estimates = count_min_estimates(heavy.select("scope", "user_id"), sketches, ["scope"], "user_id", width, depth, CMS_SEED)
     w = Window.partitionBy("scope").orderBy(F.col("estimate").desc(), F.col("user_id").asc())
-    ranked = heavy.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= HEAVY_TOP)
+    ranked = estimates.join(heavy, ["scope", "user_id"]).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= HEAVY_TOP)
     return ranked.select(
         F.when(F.col("scope") >= 0, F.timestamp_micros("scope")).alias("batch_start"),
         F.col("rank").cast("int").alias("rank"), "user_id",
@@ -197,28 +213,32 @@ def heavy_hitter_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 HLL_LG_K = 12
 
 
-def distinct_user_sketch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_user_sketch(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Distinct users per 5-second batch and overall from 12-bit HyperLogLog sketches, beside exact counts.
 
-    Batch sketches are kept as binary state and unioned into the overall
-    sketch, so the overall estimate never rereads rows.
+    A stream keeps a sketch per 5-second batch and one for everything so far, and merges each micro-batch into them. The
+    exact counts come from the sets of users, kept in the same way. Repeated posts change neither. A later run on the
+    same ``state_dir`` merges into the stored sketches and reads new posts only.
     """
-    posts = read_table(spark, tables_dir, "short_posts").where(F.col("user_id").isNotNull())
-    keyed = posts.select(tumbling_start("posted_at", 5).alias("batch_start"), "user_id")
-    per_batch = keyed.groupBy("batch_start").agg(
-        F.hll_sketch_agg("user_id", HLL_LG_K).alias("sketch"), F.count_distinct("user_id").alias("exact")
-    )
-    base = work_dir(spark, "hll-state")
-    per_batch.write.parquet(base)
-    state = spark.read.parquet(base)
-    union_row = state.agg(F.hll_union_agg("sketch").alias("sketch")).withColumn("exact", F.lit(None).cast("long"))
-    exact_row = posts.agg(F.count_distinct("user_id").alias("exact")).withColumn("sketch", F.lit(None).cast("binary"))
-    overall = union_row.unionByName(exact_row).agg(
-        F.first("sketch", ignorenulls=True).alias("sketch"), F.first("exact", ignorenulls=True).alias("exact")
-    ).withColumn("batch_start", F.lit(None).cast("timestamp"))
-    rows = state.select("batch_start", "sketch", "exact").unionByName(overall.select("batch_start", "sketch", "exact"))
+    _, checkpoint = stream_paths(spark, "distinct-users", state_dir)
+    union = {"sketch": F.hll_union_agg}
+    batches, overall = MergedState(spark, f"{checkpoint}-batches", ["batch_start"], union), MergedState(spark, f"{checkpoint}-overall", [], union)
+    pairs, users = MergedState(spark, f"{checkpoint}-pairs", ["batch_start", "user_id"], {}), MergedState(spark, f"{checkpoint}-users", ["user_id"], {})
+
+    def handle(posts: DataFrame, batch_id: int) -> None:
+        keyed = posts.where(F.col("user_id").isNotNull()).select(tumbling_start("posted_at", 5).alias("batch_start"), "user_id")
+        keyed = keyed.distinct().persist()
+        sketches = keyed.groupBy("batch_start").agg(F.hll_sketch_agg("user_id", HLL_LG_K).alias("sketch"))
+        for state, rows in ((batches, sketches), (overall, sketches), (pairs, keyed), (users, keyed)):
+            state.add(rows, batch_id)
+        keyed.unpersist()
+
+    run_batches(_post_stream(spark, tables_dir), handle, checkpoint)
+    per_batch = batches.before().join(pairs.before().groupBy("batch_start").agg(F.count("user_id").alias("exact")), "batch_start")
+    # One row each.
+    total = overall.before().crossJoin(users.before().agg(F.count("user_id").alias("exact"))).withColumn("batch_start", F.lit(None).cast("timestamp"))
     estimate = F.hll_sketch_estimate("sketch")
-    return rows.select(
+    return per_batch.unionByName(total).where("exact > 0").select(
         "batch_start", F.col("exact").cast("long").alias("exact"), estimate.cast("long").alias("estimate"),
         ((estimate / F.col("exact") - 1) * 100).cast("double").alias("error_pct"),
     )

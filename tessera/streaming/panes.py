@@ -10,10 +10,12 @@ and the stream keeps no unbounded aggregation state.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.streaming.runner import run_batches, write_batch_partition
+from tessera.streaming.runner import run_batches, run_distinct_batches, write_batch_partition
 from tessera.streaming.windows import pane_start, window_ends
 
 
@@ -27,13 +29,21 @@ def pane_counts(rows: DataFrame, time_col: str, keys: list, length: int, step: i
 
 
 def run_pane_stream(stream: DataFrame, time_col: str, keys: list, length: int, step: int, sink: str,
-                    checkpoint: str, measures: dict[str, Column] | None = None) -> None:
-    """Run a stream to a sink of per-batch pane counts."""
+                    checkpoint: str, measures: dict[str, Column] | None = None, once: list[str] | None = None,
+                    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Run a stream to a sink of per-batch pane counts.
+
+    ``prepare`` turns a batch's records into the rows to count. With ``once``, the columns that name a record,
+    re-delivered records are left out before that.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(pane_counts(batch, time_col, keys, length, step, measures), sink, batch_id)
+        write_batch_partition(pane_counts(prepare(batch), time_col, keys, length, step, measures), sink, batch_id)
 
-    run_batches(stream, handle, checkpoint)
+    if once:
+        run_distinct_batches(stream, handle, checkpoint, once, time_col)
+    else:
+        run_batches(stream, handle, checkpoint)
 
 
 def fold_windows(panes: DataFrame, keys: list[str], length: int, step: int,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import read_table, work_dir
+from tessera.streaming.state import first_deliveries
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1) -> DataFrame:
@@ -78,6 +79,20 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], ch
     )
 
 
+def run_distinct_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, keys: list[str],
+                         time_col: str) -> None:
+    """Like :func:`run_batches`, but ``handler`` gets every record once, however often and late it is delivered.
+
+    ``keys`` name a record and ``time_col`` is its own time, which all copies share.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with first_deliveries(batch, batch_id, f"{checkpoint}-seen", keys, time_col) as fresh:
+            handler(fresh, batch_id)
+
+    run_batches(stream, handle, checkpoint)
+
+
 def write_batch_partition(df: DataFrame, sink: str, batch_id: int) -> None:
     """Write one micro-batch's rows under ``batch_id=<id>``, replacing a replayed batch."""
     df.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")

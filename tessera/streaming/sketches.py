@@ -10,7 +10,7 @@ overcounts by at most ``e / w`` of the total with probability ``1 - exp(-d)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,13 +18,18 @@ def _bucket(item, d, width: int, seed: int):
     return F.pmod(F.xxhash64(F.lit(seed), d, item), F.lit(width)).cast("int")
 
 
-def count_min_table(rows: DataFrame, scope: list[str], item: str, width: int, depth: int, seed: int) -> DataFrame:
-    """Counters ``(scope..., d, b, c)`` of a Count-Min sketch per scope (null items are skipped)."""
+def count_min_table(rows: DataFrame, scope: list[str], item: str, width: int, depth: int, seed: int,
+                    count: Column | None = None) -> DataFrame:
+    """Counters ``(scope..., d, b, c)`` of a Count-Min sketch per scope (null items are skipped).
+
+    ``count`` says how often a row's item occurred, once by default.
+    """
     spread = rows.where(F.col(item).isNotNull()).select(
-        *scope, F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("d"), F.col(item)
+        *scope, F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("d"), F.col(item),
+        (F.lit(1) if count is None else count).cast("long").alias("_n")
     )
     return spread.groupBy(*scope, "d", _bucket(F.col(item), F.col("d"), width, seed).alias("b")).agg(
-        F.count(F.lit(1)).alias("c")
+        F.sum("_n").alias("c")
     )
 
 
