@@ -18,7 +18,7 @@ splits when a key is skewed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.session import bounded_broadcast
@@ -52,11 +52,8 @@ def rejected_puts(mutations: DataFrame, schemas: DataFrame) -> DataFrame:
     return classify_puts(mutations, schemas).where(F.col("reason").isNotNull())
 
 
-def current_cells(mutations: DataFrame, schemas: DataFrame) -> DataFrame:
-    """Resolve a mutation log to the current cells of every table.
-
-    Returns ``table_name, row_key, family, qualifier, cell_ts, mutation_id, value``.
-    """
+def visible_puts(mutations: DataFrame, schemas: DataFrame) -> DataFrame:
+    """Valid puts that no delete hides."""
     puts = classify_puts(mutations, schemas).where(F.col("reason").isNull())
     row_deletes = (
         mutations.where(F.col("kind") == "delete_row")
@@ -68,7 +65,7 @@ def current_cells(mutations: DataFrame, schemas: DataFrame) -> DataFrame:
         .groupBy("table_name", "row_key", "family")
         .agg(F.max("cell_ts").alias("_fam_del"))
     )
-    visible = (
+    return (
         puts.join(row_deletes, ["table_name", "row_key"], "left")
         .join(family_deletes, ["table_name", "row_key", "family"], "left")
         .where(
@@ -76,15 +73,45 @@ def current_cells(mutations: DataFrame, schemas: DataFrame) -> DataFrame:
             & (F.col("_fam_del").isNull() | (F.col("cell_ts") > F.col("_fam_del")))
         )
     )
+
+
+def current_cells(mutations: DataFrame, schemas: DataFrame) -> DataFrame:
+    """Resolve a mutation log to the current cells of every table.
+
+    Returns ``table_name, row_key, family, qualifier, cell_ts, mutation_id, value``.
+    """
     newest = F.max_by(
         F.struct("cell_ts", "mutation_id", F.col("cell_value").alias("value")),
         F.struct("cell_ts", "mutation_id"),
     ).alias("_c")
-    return visible.groupBy(*CELL_KEY).agg(newest).select(
+    return visible_puts(mutations, schemas).groupBy(*CELL_KEY).agg(newest).select(
         *CELL_KEY, "_c.cell_ts", "_c.mutation_id", "_c.value"
     )
 
 
+def cell_versions(mutations: DataFrame, schemas: DataFrame) -> DataFrame:
+    """Each cell's newest values, as many as its family's ``max_versions``, numbered from 1 for the newest.
+
+    Puts to a cell with one ``cell_ts`` are one version, which holds the value put last. Hidden and replaced puts take no place.
+    """
+    limits = bounded_broadcast(schemas.groupBy("table_name", "family").agg(F.max("max_versions").alias("_keep")))
+    versions = visible_puts(mutations, schemas).groupBy(*CELL_KEY, "cell_ts").agg(F.max_by(F.struct("cell_value"), "mutation_id").alias("_v"))
+    number = F.row_number().over(Window.partitionBy(*CELL_KEY).orderBy(F.col("cell_ts").desc()))
+    numbered = versions.withColumn("version", number).join(limits, ["table_name", "family"]).where("version <= _keep")
+    return numbered.select(*CELL_KEY, "version", "cell_ts", F.col("_v.cell_value").alias("value"))
+
+
+def changed_cells(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Cells of which only one side has any, or whose value bytes differ: ``change`` is 'added', 'removed' or 'changed'.
+
+    Null, empty and absent values all differ from each other.
+    """
+    side = lambda cells, name: cells.select(*CELL_KEY, F.col("value").alias(f"{name}_value"), F.lit(True).alias(f"_{name}"))
+    both = side(before, "old").join(side(after, "new"), CELL_KEY, "full_outer")
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").when(~F.col("old_value").eqNullSafe(F.col("new_value")), "changed")
+    return both.select(*CELL_KEY, change.alias("change"), "old_value", "new_value").where("change IS NOT NULL")
+
+
 def delete_mutations(keys: DataFrame, table_name: str, at_ms: int, kind: str = "delete_row",
                      family: str | None = None, first_id: int | None = None) -> DataFrame:
     """Build delete mutations for the ``row_key`` values of ``keys``, to append to a log.

@@ -7,9 +7,14 @@ and after any executor loss.
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.relational import with_row_index
+
 _SPAN = 1 << 53
 
 
@@ -87,3 +92,47 @@ def weighted_split(df: DataFrame, weights: list[float], seed: int, keys: list |
     for i, b in reversed(edges):
         part = F.when(u < F.lit(b), F.lit(i)).otherwise(part)
     return part.cast("int")
+
+
+# Draws that one input row of a task turns into.
+DRAWS_PER_ROW = 100_000
+
+
+def numbered(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Add ``row``, each row's number, with the rows of one ``key`` next to each other. All columns must be orderable."""
+    first = [F.col(key)] if key else []
+    return with_row_index(df, [*first, *[F.col(c) for c in df.columns if c != key]], "row")
+
+
+def draw_fraction(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Sample :func:`numbered` rows with replacement: each is drawn a Poisson-distributed number of times with mean ``fraction``.
+
+    A row drawn twice comes twice. Every stratum is sampled at the same fraction.
+    """
+    share = total = math.exp(-fraction)
+    bounds = []
+    while total < 1 - 1e-15 and share > 1e-300 and len(bounds) < 1000:
+        bounds.append(total)
+        share *= fraction / len(bounds)
+        total += share
+    u = uniform(seed, ["row"])
+    times = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]).cast("array<double>"), lambda b: b <= u))
+    return rows.withColumn("_times", times).where("_times > 0").withColumn("_times", F.explode(F.sequence(F.lit(1), "_times"))).drop("_times")
+
+
+def draw_exact(rows: DataFrame, n: int | float, seed: int, key: str | None = None) -> DataFrame:
+    """Draw an exact number of :func:`numbered` rows with replacement, each with the same chance.
+
+    Without ``key``, ``n`` rows are drawn from the whole table (none from an empty one). With it, ``n`` is a fraction, and that share of
+    each key's rows, rounded up, is drawn among them; ``rows`` must be numbered by that key. Draws are row numbers, made in
+    pieces of bounded size and joined to the rows, so a large stratum is spread like any other.
+    """
+    strata = rows.groupBy(*([key] if key else [])).agg(F.min("row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    # Decimal arithmetic: a tenth of 30 rows is 3, not 3.0000000000000004.
+    wanted = F.ceil(F.col("_n") * F.lit(Decimal(str(n)))).cast("long") if key else F.lit(n).cast("long")
+    strata = strata.select("_first", "_n", wanted.alias("_wanted")).where("_n > 0 AND _wanted > 0")
+    pieces = strata.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_wanted") - 1, F.lit(DRAWS_PER_ROW).cast("long"))))
+    pieces = pieces.repartition("_first", "_from")
+    last = F.least(F.col("_from") + DRAWS_PER_ROW, F.col("_wanted")) - 1
+    draws = pieces.withColumn("_draw", F.explode(F.sequence(F.col("_from"), last)))
+    return draws.select((F.col("_first") + F.pmod(F.xxhash64(F.lit(seed), "_first", "_draw"), F.col("_n"))).alias("row")).join(rows, "row")

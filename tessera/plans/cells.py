@@ -165,6 +165,22 @@ def cells_from_records(spark: SparkSession, tables_dir: str) -> DataFrame:
                       ["c_name", "c_nationkey", "c_acctbal", "c_mktsegment"], ts=0, seq=0)
 
 
+def cell_versions_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cell's newest values, as many as its family keeps."""
+    return C.cell_versions(*_log(spark, tables_dir))
+
+
+# Changes are listed from this time on: 2026-11-03 00:00 UTC in epoch ms.
+DIFF_SINCE_MS = 1793664000000
+
+
+def cell_snapshot_diff(spark: SparkSession, tables_dir: str, since_ms: int = DIFF_SINCE_MS) -> DataFrame:
+    """What mutations since a given time changed in the store: cells added, removed or given another value."""
+    mutations, schemas = _log(spark, tables_dir)
+    before = C.current_cells(mutations.where(F.col("cell_ts") < since_ms), schemas)
+    return C.changed_cells(before, C.current_cells(mutations, schemas))
+
+
 def cell_table_create(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create namespaces and cell tables from the declarations, drop ``archive``, report the catalog."""
     from tessera.sources.catalog import create_cell_tables, drop_cell_table, cell_catalog
@@ -177,7 +193,7 @@ def cell_table_create(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def request_ingest_cells(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                         source: DataFrame | None = None, every: str = "2 seconds") -> DataFrame:
+                         source: DataFrame | None = None, every: str = "2 seconds", files_per_batch: int = 1) -> DataFrame:
     """Stream ``req-log`` records into a keyed cell table, exactly once per record.
 
     A later run on the same ``state_dir`` goes on where the last one stopped. The table is read until
@@ -185,7 +201,7 @@ def request_ingest_cells(spark: SparkSession, tables_dir: str, state_dir: str |
     """
     sink, checkpoint = stream_paths(spark, "request-cells", state_dir)
     quarantine = f"{sink}-quarantine"
-    records = source if source is not None else table_stream(spark, tables_dir, "inbound_messages")
+    records = source if source is not None else table_stream(spark, tables_dir, "inbound_messages", files_per_batch)
     stream = records.where(F.col("topic") == "req-log")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -310,3 +326,13 @@ SELECT row_key,
        max(v) FILTER (WHERE family = 'course' AND qualifier = 'art') AS art
 FROM p GROUP BY row_key
 """
+
+CELL_SNAPSHOT_DIFF_SQL = f"""
+WITH after AS ({CURRENT_CELLS_SQL}),
+before AS ({CURRENT_CELLS_SQL.replace("FROM cell_mutations", f"FROM (SELECT * FROM cell_mutations WHERE cell_ts < {DIFF_SINCE_MS})")})
+SELECT table_name, row_key, family, qualifier,
+       CASE WHEN b.cell_ts IS NULL THEN 'added' WHEN a.cell_ts IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       b.value AS old_value, a.value AS new_value
+FROM after a FULL JOIN before b USING (table_name, row_key, family, qualifier)
+WHERE a.cell_ts IS NULL OR b.cell_ts IS NULL OR a.value IS DISTINCT FROM b.value
+"""

@@ -8,7 +8,7 @@ a job states a cut-off.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -138,6 +138,36 @@ def page_view_user_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(sink).drop("batch_id")
 
 
+# A longer pause between two views ends a visit.
+VISIT_GAP_S = 1800
+
+
+def visit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's views grouped into visits, with entry page, exit page and length.
+
+    A very active user is not sorted in one task: views are numbered within (user, day), and only one row per user and
+    day, with its last view and its number of new visits, is carried over to the next day.
+    """
+    views = _views(spark, tables_dir).dropDuplicates(["view_id"]).where(F.col("user_id").isNotNull()).select(
+        "user_id", "view_id", "view_ts", "url", tumbling_start("view_ts", 86400).alias("_day"))
+    gap = VISIT_GAP_S * MICROS
+    within = Window.partitionBy("user_id", "_day").orderBy("view_ts", "view_id")
+    at = F.unix_micros("view_ts")
+    # Visits that begin after a pause within the day; whether the day's first view goes on with a visit is known below.
+    marked = views.withColumn("_new", F.coalesce((at - F.lag(at).over(within) > gap).cast("int"), F.lit(0)))
+    days = marked.groupBy("user_id", "_day").agg(F.min(at).alias("_first"), F.max(at).alias("_last"), F.sum("_new").alias("_visits"))
+    by_day = Window.partitionBy("user_id").orderBy("_day")
+    days = days.withColumn("_opens", F.coalesce((F.col("_first") - F.lag("_last").over(by_day) > gap).cast("int"), F.lit(1)))
+    before = F.coalesce(F.sum(F.col("_visits") + F.col("_opens")).over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = days.select("user_id", "_day", (before + F.col("_opens")).alias("_start"))
+    numbered = marked.withColumn("_nth", F.sum("_new").over(within)).join(starts, ["user_id", "_day"])
+    order = F.struct("view_ts", "view_id")
+    return numbered.groupBy("user_id", (F.col("_start") + F.col("_nth")).alias("_visit")).agg(
+        F.min("view_ts").alias("session_start"), F.max("view_ts").alias("session_end"), F.count(F.lit(1)).alias("views"),
+        F.count_distinct("url").alias("pages"), F.min_by("url", order).alias("entry_url"), F.max_by("url", order).alias("exit_url"),
+    ).drop("_visit")
+
+
 # Views arriving more than this many seconds after they happened count as late.
 LATE_AFTER_S = 30
 
@@ -306,3 +336,13 @@ SELECT 'page_views' AS source, view_id AS id, view_ts AS ts FROM page_views
 UNION ALL SELECT 'short_posts', post_id, posted_at FROM short_posts
 UNION ALL SELECT 'ab_observations', obs_id, observed_at FROM ab_observations
 """
+
+VISIT_SESSIONS_SQL = """
+WITH v AS (SELECT DISTINCT ON (view_id) * FROM page_views WHERE user_id IS NOT NULL),
+g AS (SELECT *, coalesce(view_ts - lag(view_ts) OVER w > INTERVAL 30 MINUTE, true) AS opens FROM v
+      WINDOW w AS (PARTITION BY user_id ORDER BY view_ts, view_id)),
+s AS (SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY view_ts, view_id) AS visit FROM g)
+SELECT user_id, min(view_ts) AS session_start, max(view_ts) AS session_end, count(*) AS views, count(DISTINCT url) AS pages,
+       first(url ORDER BY view_ts, view_id) AS entry_url, last(url ORDER BY view_ts, view_id) AS exit_url
+FROM s GROUP BY user_id, visit
+"""

@@ -212,6 +212,63 @@ def trace_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return env.where(F.col("status") == "ok").select("kafka_partition", "kafka_offset", "pos", "user_id", "item_id")
 
 
+def item_similarities(pairs: DataFrame, limit: int = MAX_RECOMMENDATIONS, block: int = 200) -> DataFrame:
+    """Each item's most similar other items: ``item_id, candidate_id, score``, at most ``limit``, by score, then by id.
+
+    The score of two items is the share of their users that have both. ``pairs`` holds ``user_id`` and ``item_id``; repeats don't
+    count. A user with many items has them split into blocks of about ``block``, and any two blocks meet under a key of
+    their own, so a very active user is spread over many tasks.
+    """
+    seen = pairs.select("user_id", "item_id").distinct()
+    blocks = seen.groupBy("user_id").agg((F.floor(F.count("item_id") / block) + 1).cast("int").alias("blocks")).join(seen, "user_id")
+    own, every = F.pmod(F.xxhash64("item_id"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left = blocks.select("user_id", "item_id", own.alias("a"), every.alias("b"))
+    right = blocks.select("user_id", F.col("item_id").alias("candidate_id"), own.alias("b"), every.alias("a"))
+    both = left.join(right, ["user_id", "a", "b"]).where("item_id < candidate_id").groupBy("item_id", "candidate_id").agg(F.count(F.lit(1)).alias("both"))
+    users = seen.groupBy("item_id").agg(F.count("user_id").alias("users"))
+    scored = both.join(users, "item_id").join(users.select(F.col("item_id").alias("candidate_id"), F.col("users").alias("others")), "candidate_id")
+    scored = scored.withColumn("score", F.col("both") / (F.col("users") + F.col("others") - F.col("both")))
+    ways = [F.struct(F.col(i).alias("item_id"), F.col(c).alias("candidate_id"), "score") for i, c in (("item_id", "candidate_id"), ("candidate_id", "item_id"))]
+    rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.col("score").desc(), "candidate_id"))
+    return scored.select(F.inline(F.array(*ways))).withColumn("rank", rank).where(F.col("rank") <= limit)
+
+
+def item_similarity_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Similar items of every traced item, from the users that traced both.
+
+    The lists are written as a table of ``item_id, candidate_id, score``, which :func:`trace_recommendations` takes as ``scores``.
+    """
+    pairs = trace_pairs(spark, tables_dir).withColumn("item_id", decimal_id("item_id")).where("user_id != '' AND item_id IS NOT NULL")
+    folder = work_dir(spark, "item-similarity")
+    item_similarities(pairs).write.parquet(folder)
+    return spark.read.parquet(folder).select("item_id", "rank", "candidate_id", "score")
+
+
+def message_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and partition, how long after a record's first delivery its re-deliveries arrive.
+
+    Deliveries are folded into one row per record before the partitions are summed up.
+    """
+    receipts = read_table(spark, tables_dir, "message_receipts").dropDuplicates(["receipt_id"])
+    at = F.unix_micros("received_at")
+    records = receipts.groupBy(*RECORD_KEY).agg(
+        (F.count(F.lit(1)) - 1).alias("again"), (F.sum(at.cast("decimal(38,0)")) - F.count(F.lit(1)) * F.min(at)).alias("lag"), (F.max(at) - F.min(at)).alias("worst"))
+    late = F.col("again") > 0
+    return records.groupBy("topic", "kafka_partition").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(late).alias("redelivered"), F.sum("again").alias("redeliveries"),
+        (F.sum(F.when(late, F.col("lag"))).cast("double") / F.sum(F.when(late, F.col("again"))) / 1e6).alias("mean_lag_s"),
+        (F.max(F.when(late, F.col("worst"))) / 1e6).alias("max_lag_s"))
+
+
+def message_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broker records that only one of the two consumers has, with the time the other one saw them first."""
+    sides = {"inbound_messages": "arrival_ts", "message_receipts": "received_at"}
+    tables = [read_table(spark, tables_dir, name).select(*RECORD_KEY, F.col(time).alias("at"), F.lit(name).alias("side")) for name, time in sides.items()]
+    records = tables[0].unionByName(tables[1]).groupBy(*RECORD_KEY).agg(F.min("side").alias("side"), F.max("side").alias("other"), F.min("at").alias("seen_at"))
+    one, two = sides
+    return records.where("side = other").select(*RECORD_KEY, F.when(F.col("side") == one, two).otherwise(one).alias("missing_from"), "seen_at")
+
+
 def ranked_candidates(scores: DataFrame, limit: int | None) -> DataFrame:
     """Per item, candidate ids by descending score then ascending id, joined by the list separator.
 
@@ -236,15 +293,15 @@ def recommendation_list_format(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def trace_recommendations(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                          source: DataFrame | None = None, every: str | None = None) -> DataFrame:
+                          source: DataFrame | None = None, every: str | None = None, scores: DataFrame | None = None) -> DataFrame:
     """For each valid traced (user, item) event, the item's top similar candidates as one list.
 
     Traces are read as a checkpointed stream; each batch's malformed envelopes
     are quarantined, kept events are merged by key into the output, and the
     newest list per user is kept in a keyed table. ``state_dir``, ``source`` and
-    ``every`` are as in :func:`message_dedup_compaction`.
+    ``every`` are as in :func:`message_dedup_compaction`. Similar items come from ``scores``, or else from the table ``item_scores``.
     """
-    lists = read_table(spark, tables_dir, "item_scores")
+    lists = scores if scores is not None else read_table(spark, tables_dir, "item_scores")
     top = ranked_candidates(lists, MAX_RECOMMENDATIONS)
     base = state_dir or work_dir(spark, "trace-recs")
     top.write.mode("overwrite").parquet(f"{base}/lists")
@@ -391,3 +448,22 @@ SELECT *, CASE WHEN regexp_full_match(visitDate, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}
                THEN try_strptime(visitDate, '%Y-%m-%d %H:%M:%S.%g') END AS visit_ts
 FROM f
 """
+
+MESSAGE_LAG_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT ON (receipt_id) * FROM message_receipts),
+f AS (SELECT *, min(received_at) OVER (PARTITION BY topic, kafka_partition, kafka_offset) AS first_at,
+             row_number() OVER (PARTITION BY topic, kafka_partition, kafka_offset ORDER BY received_at) AS nth FROM d)
+SELECT topic, kafka_partition, count(*) FILTER (WHERE nth = 1) AS records, count(*) FILTER (WHERE nth = 2) AS redelivered,
+       count(*) FILTER (WHERE nth > 1) AS redeliveries,
+       avg(epoch_us(received_at) - epoch_us(first_at)) FILTER (WHERE nth > 1) / 1e6 AS mean_lag_s,
+       max(epoch_us(received_at) - epoch_us(first_at)) FILTER (WHERE nth > 1) / 1e6 AS max_lag_s
+FROM f GROUP BY topic, kafka_partition
+"""
+
+MESSAGE_RECONCILIATION_SQL = """
+SELECT topic, kafka_partition, kafka_offset, 'message_receipts' AS missing_from, min(arrival_ts) AS seen_at
+FROM inbound_messages ANTI JOIN message_receipts USING (topic, kafka_partition, kafka_offset) GROUP BY ALL
+UNION ALL
+SELECT topic, kafka_partition, kafka_offset, 'inbound_messages', min(received_at)
+FROM message_receipts ANTI JOIN inbound_messages USING (topic, kafka_partition, kafka_offset) GROUP BY ALL
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -211,6 +213,34 @@ def stratified_sample_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _share_report(events, spark.read.parquet(path), with_share=False)
 
 
+def replacement_sample_report(spark: SparkSession, tables_dir: str, fraction: float = 0.1) -> DataFrame:
+    """Each event type's share in samples drawn with replacement, beside its share in all events.
+
+    Four samples are kept as tables: a tenth of all events and a tenth of each type, each once at random size and once exact.
+    """
+    base = work_dir(spark, "replacement-samples")
+    S.numbered(read_table(spark, tables_dir, "events"), "event_type").write.parquet(f"{base}/events")
+    events = spark.read.parquet(f"{base}/events")
+    samples = {
+        "plain": S.draw_fraction(events, fraction, SAMPLE_SEED), "plain_exact": S.draw_exact(events, int(events.count() * Decimal(str(fraction))), SAMPLE_SEED),
+        "by_type": S.draw_fraction(events, fraction, SAMPLE_SEED + 1), "by_type_exact": S.draw_exact(events, fraction, SAMPLE_SEED, "event_type"),
+    }
+    for name, sample in samples.items():
+        sample.write.parquet(f"{base}/{name}")
+    no, one = F.lit(0), F.lit(1)
+    counts = events.select("event_type", one.alias("total"), no.alias("approx_n"), no.alias("exact_n"), no.alias("exact_rows"))
+    approx, exact = (spark.read.parquet(f"{base}/{name}") for name in ("by_type", "by_type_exact"))
+    counts = counts.unionByName(approx.select("event_type", no.alias("total"), one.alias("approx_n"), no.alias("exact_n"), no.alias("exact_rows")))
+    drawn = exact.groupBy("event_type", "row").agg(F.count(one).alias("exact_n"))
+    counts = counts.unionByName(drawn.select("event_type", no.alias("total"), no.alias("approx_n"), "exact_n", one.alias("exact_rows")))
+    report = counts.groupBy("event_type").agg(*[F.sum(c).alias(c) for c in ("total", "approx_n", "exact_n", "exact_rows")])
+    # One row of sums.
+    sums = F.broadcast(report.agg(*[F.sum(c).alias(f"_{c}") for c in ("total", "approx_n", "exact_n")]))
+    share = lambda c: F.when(F.col(f"_{c}") > 0, F.col(c) / F.col(f"_{c}")).otherwise(0.0)
+    return report.crossJoin(sums).select(
+        "event_type", "total", "approx_n", "exact_n", "exact_rows", share("total").alias("share"), share("approx_n").alias("approx_share"), share("exact_n").alias("exact_share"))
+
+
 def _share_report(full: DataFrame, sampled: DataFrame, with_share: bool) -> DataFrame:
     totals = full.groupBy("event_type").agg(F.count(F.lit(1)).alias("total"))
     drawn = sampled.groupBy("event_type").agg(F.count(F.lit(1)).alias("sampled"))
