@@ -57,19 +57,41 @@ def degree_histogram(edges: DataFrame) -> DataFrame:
     return deg.groupBy("degree").agg(F.count(F.lit(1)).alias("n"))
 
 
+# Links of one source that are kept in one partition.
+LINKS_PER_PART = 100_000
+
+
+def _cut_sources(weighted: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """Spread each source's links over parts of about ``limit``: links with their ``part``, and the ``parts`` of sources that have several.
+
+    Links are laid out by (src, part) once, so a very popular source fills several partitions. Each round sends
+    a source's rank to all its parts.
+    """
+    parts = weighted.groupBy(F.col("src").alias("vertex")).agg((F.floor(F.count(F.lit(1)) / limit) + 1).cast("int").alias("parts")).where("parts > 1")
+    cut = weighted.join(parts.withColumnRenamed("vertex", "src"), "src", "left")
+    part = F.pmod(F.xxhash64("dst"), F.coalesce("parts", F.lit(1))).cast("int")
+    return cut.select("src", "dst", "w", part.alias("part")).repartition("src", "part").persist(), parts.persist()
+
+
+def _received(links: DataFrame, parts: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Rank that each ``vertex`` receives over all links to it, as ``c``."""
+    sent = ranks.select("vertex", "rank").join(parts, "vertex", "left")
+    sent = sent.select(F.col("vertex").alias("src"), "rank", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part"))
+    return links.join(sent, ["src", "part"]).groupBy(F.col("dst").alias("vertex")).agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
+
+
 def simple_link_rank(edges: DataFrame, rounds: int = 10, damping: float = 0.85) -> DataFrame:
     """Rank over distinct links where only vertices receiving rank stay in the rank set."""
     links = edges.select("src", "dst").distinct()
     out = links.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
     weighted = links.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("w"))
-    weighted = weighted.repartition("src").persist()
+    weighted, parts = _cut_sources(weighted, LINKS_PER_PART)
     ranks = out.select(F.col("src").alias("vertex"), F.lit(1.0).alias("rank"))
     for r in range(1, rounds + 1):
-        contrib = weighted.join(ranks, weighted["src"] == ranks["vertex"]).select(
-            F.col("dst").alias("vertex"), (F.col("rank") * F.col("w")).alias("c"))
-        new = contrib.groupBy("vertex").agg((F.lit(1 - damping) + F.lit(damping) * F.sum("c")).alias("rank"))
+        new = _received(weighted, parts, ranks).select("vertex", (F.lit(1 - damping) + F.lit(damping) * F.col("c")).alias("rank"))
         ranks = _settle(new, r, ranks if r > 1 else None)
     weighted.unpersist()
+    parts.unpersist()
     return ranks
 
 
@@ -86,13 +108,12 @@ def pagerank(edges: DataFrame, rounds: int | None = 10, tolerance: float | None
 
     Returns the ranks and the number of rounds run.
     """
-    weighted = _pagerank_edges(edges).repartition("src").persist()
+    weighted, parts = _cut_sources(_pagerank_edges(edges), LINKS_PER_PART)
     ranks = vertices(edges).select("vertex", F.lit(1.0).alias("rank"))
     previous = None
     done = 0
     while True:
-        contrib = weighted.join(ranks, weighted["src"] == ranks["vertex"]).groupBy(
-            F.col("dst").alias("vertex")).agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
+        contrib = _received(weighted, parts, ranks)
         # Every vertex keeps a row; its previous rank rides along, so the change needs no second join.
         updated = ranks.join(contrib, "vertex", "left").select(
             "vertex", (F.lit(1 - damping) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
@@ -111,6 +132,7 @@ def pagerank(edges: DataFrame, rounds: int | None = 10, tolerance: float | None
         elif done >= (rounds or 0):
             break
     weighted.unpersist()
+    parts.unpersist()
     return ranks, done
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.functions.text import non_space_runs, space_tokens
 from tessera.sources import files
@@ -47,11 +48,14 @@ def json_props_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read event properties as JSON with a schema inferred over all rows and select integer field ``k``."""
     events = read_table(spark, tables_dir, "events")
     schema = files.infer_json_schema(spark, events, "props", work_dir(spark, "props-json"))
-    parsed = events.select("event_id", "props", F.from_json("props", schema).alias("record"))
-    node = F.try_variant_get(F.try_parse_json(F.col("props")), "$.k", "variant")
-    is_int = F.coalesce(F.schema_of_variant(node).isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.lit(False))
-    k = F.when(is_int, F.try_variant_get(F.try_parse_json(F.col("props")), "$.k", "bigint"))
-    return parsed.select("event_id", k.alias("k"))
+    if "k" not in schema.names:
+        return events.select("event_id", F.lit(None).cast("bigint").alias("k"))
+    # If some rows hold other kinds of values, the field is read as text, which keeps every digit of the integers.
+    kinds = {f.name: f.dataType if f.name != "k" or f.dataType == LongType() else StringType() for f in schema}
+    record = F.from_json("props", StructType([StructField(name, kind) for name, kind in kinds.items()]))
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(F.col("props")), "$.k", "variant"))
+    is_int = F.coalesce(kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.lit(False))
+    return events.select("event_id", F.when(is_int, record["k"].try_cast("bigint")).alias("k"))
 
 
 def folder_word_counts(lines: DataFrame) -> DataFrame:

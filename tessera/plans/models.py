@@ -20,7 +20,7 @@ from tessera.operators import evaluation as E
 from tessera.operators.models import SEED, held_out, kmeans_lloyd as lloyd, nearest
 from tessera.operators.stats import full_vectors
 from tessera.plans.features import EXTRA_STOP_WORDS, HASH_SLOTS
-from tessera.session import bounded_broadcast, read_table, work_dir
+from tessera.session import checkpoint_root, bounded_broadcast, read_table, work_dir
 from tessera.streaming.runner import folder_stream, run_batches, stage_batches
 
 WIDTH = 64
@@ -153,15 +153,45 @@ def gaussian_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.array_max(vector_to_array("probability")).alias("probability"))
 
 
-def topic_model(spark: SparkSession, tables_dir: str, k: int = 20, vocab: int = 10000) -> DataFrame:
-    """Twenty-topic model over stop-word-filtered tokens; top terms, likelihood and token count are saved."""
+def _document_terms(spark: SparkSession, tables_dir: str, vocab: int) -> tuple[DataFrame, list[str]]:
+    """``doc_id`` and ``features``, the counts of the ``vocab`` most frequent terms, for documents that hold any; and those terms."""
     docs = read_table(spark, tables_dir, "documents").where(F.col("text").isNotNull())
     tokens = docs.select("doc_id", F.filter(drop_stop_words(whitespace_tokens("text"), EXTRA_STOP_WORDS),
                                            lambda t: t != "").alias("tokens"))
     frequent = tokens.select(F.explode("tokens").alias("term")).groupBy("term").count().orderBy(F.desc("count"), "term").limit(vocab)
     terms = [r.term for r in frequent.collect()]
     counted = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="features").transform(tokens)
-    counted = counted.where(F.aggregate(vector_to_array("features"), F.lit(0.0), lambda a, x: a + x) > 0).persist()
+    return counted.where(F.aggregate(vector_to_array("features"), F.lit(0.0), lambda a, x: a + x) > 0), terms
+
+
+def topic_term_report(spark: SparkSession, tables_dir: str, k: int = 20, vocab: int = 10000, top: int = 10) -> DataFrame:
+    """Each topic's part of all tokens and its heaviest terms, from topics fitted by expectation-maximisation.
+
+    The fit passes shares of each token along the edges of the graph of documents and terms. Its result is the expected count
+    of every term in every topic, ``vocab`` by ``k`` numbers, from which the report is read. The average training
+    log-likelihood per document and the sizes of the corpus are saved beside it.
+    """
+    counted, terms = _document_terms(spark, tables_dir, vocab)
+    counted = counted.select("doc_id", "features").persist()
+    checkpoint_root(spark)
+    model = LDA(k=k, maxIter=10, seed=SEED, optimizer="em").fit(counted)
+    counts = model.topicsMatrix().toArray()
+    sizes, documents = counts.sum(axis=0), counted.count()
+    tokens = counted.agg(F.sum(F.aggregate(vector_to_array("features"), F.lit(0.0), lambda a, x: a + x))).first()[0]
+    spark.createDataFrame([(model.trainingLogLikelihood() / documents, documents, len(terms), int(tokens))],
+                          "log_likelihood_per_document double, documents long, vocabulary int, tokens long").write.parquet(work_dir(spark, "topic-terms"))
+    counted.unpersist()
+    rows = []
+    for topic in range(k):
+        heaviest = sorted(range(len(terms)), key=lambda i: (-counts[i, topic], terms[i]))[:top]
+        rows += [(topic, rank + 1, float(sizes[topic] / sizes.sum()), terms[i], float(counts[i, topic] / sizes[topic])) for rank, i in enumerate(heaviest)]
+    return spark.createDataFrame(rows, "topic int, rank int, topic_share double, term string, weight double")
+
+
+def topic_model(spark: SparkSession, tables_dir: str, k: int = 20, vocab: int = 10000) -> DataFrame:
+    """Twenty-topic model over stop-word-filtered tokens; top terms, likelihood and token count are saved."""
+    counted, terms = _document_terms(spark, tables_dir, vocab)
+    counted = counted.persist()
     model = LDA(k=k, maxIter=10, seed=SEED).fit(counted)
     vocab_df = spark.createDataFrame(list(enumerate(terms)), "term_index int, term string")
     top = model.describeTopics(10).select(
@@ -249,11 +279,30 @@ def als_implicit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_n_recommendations(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """Ten best movies per user from an explicit factor model trained on all ratings."""
+    """Ten best movies per user from an explicit factor model trained on all ratings, ties by movie id."""
     ratings = deduped_ratings(spark, tables_dir)
     ids = IdMaps(ratings)
     model = _als().fit(ids.encode(ratings))
-    return ids.decode_recs(model.recommendForAllUsers(n)).select("user_id", "rank", "movie_id", "score")
+    return ids.decode_recs(_ordered_lists(model, n)).select("user_id", "rank", "movie_id", "score")
+
+
+def _ordered_lists(model, n: int) -> DataFrame:
+    """The model's ``n`` best items per user, equal scores in ascending item order.
+
+    The model breaks ties as it likes, also at the end of a list. So longer lists are asked for until no user's place ``n``
+    has the score of the last place.
+    """
+    items, length = model.itemFactors.count(), 2 * n
+    while True:
+        lists = model.recommendForAllUsers(length).persist()
+        score = lambda place: F.try_element_at("recommendations", F.lit(place))["rating"]
+        if length >= items or lists.where(score(n) == score(length)).isEmpty():
+            break
+        lists.unpersist()
+        length *= 2
+    ordered = F.sort_array(F.transform("recommendations", lambda r: F.struct((-r["rating"]).alias("rating"), r["_m"].alias("_m"))))
+    best = F.transform(F.slice(ordered, 1, n), lambda r: F.struct(r["_m"].alias("_m"), (-r["rating"]).alias("rating")))
+    return lists.select("_u", best.alias("recommendations"))
 
 
 def _relevant_sets(ratings: DataFrame, relevant) -> DataFrame:
