@@ -7,7 +7,6 @@ every task, where a slice of texts is scored as one sparse product.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tessera.llm.text_arrays import mix, slices
 
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 # The matrix is held by every task: at most this many languages times the number of buckets.
 MAX_LANGUAGES = 1_000
@@ -100,7 +98,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
             for text, bucket in hashed_ngrams(texts, model.log_probabilities.shape[1]):
                 for row, weights in zip(totals, model.log_probabilities, strict=True):
                     row += np.bincount(text, weights[bucket], len(texts))
-            known = np.array([bool(model.languages and LETTER.search(t)) for t in texts])
+            known = np.array([bool(model.languages) and any(map(str.isalpha, t)) for t in texts])
             best = totals.argmax(axis=0) if model.languages else np.zeros(len(texts), int)
             share = 1 / np.exp(totals - totals.max(axis=0, initial=-np.inf)).sum(axis=0) if model.languages else np.zeros(len(texts))
             names = [model.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]

@@ -21,8 +21,8 @@ from tessera.llm.text_arrays import mix
 
 # Listed keys are hashed by one process and their filters held by every task (a few bytes a key).
 MAX_RULES = 20_000_000
-HOST = r"^.*?://([^/?#]*)"
-PATH = r"^.*?://[^/?#]*([^?#]*)"
+HOST = r"(?s)^.*?://([^/?#]*)"
+PATH = r"(?s)^.*?://[^/?#]*([^?#]*)"
 
 
 @dataclass(frozen=True)

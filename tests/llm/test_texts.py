@@ -68,7 +68,7 @@ def test_languages_of_held_out_texts(spark, tables):
     model = language_id.fit(docs.filter("doc_id % 3 != 1"))
     found = language_id.predict(docs.filter("doc_id % 3 = 1"), model).join(docs, "doc_id")
     assert found.filter("lang = lang_pred").count() > 0.98 * found.filter("lang IS NOT NULL").count()
-    odd = language_id.predict(spark.createDataFrame([(1, None), (2, ""), (3, "12 %")], "doc_id long, text string"), model)
+    odd = language_id.predict(spark.createDataFrame([(1, None), (2, ""), (3, "12 %"), (4, "½ ²")], "doc_id long, text string"), model)
     assert {(r.lang_pred, r.score) for r in odd.collect()} == {("und", 0.0)}
     assert language_id.predict(docs.limit(1), language_id.fit(docs.limit(0))).first().lang_pred == "und"
 
@@ -77,7 +77,7 @@ def test_urls_match_rules_by_longest_fit(spark):
     rng = random.Random(5)
     rules = [url_filter.Rule("com", "/", "allow"), url_filter.Rule("b.com", "/x/", "block"), url_filter.Rule("a.b.com", "/x/", "allow"), url_filter.Rule("net", "/y", "block")]
     urls = [f"{rng.choice(['http', 'S'])}://{'.'.join(rng.choices(['a', 'B', 'com', 'net'], k=rng.randint(1, 4)))}{rng.choice(['', '/', '/x/', '/x/1', '/y?z', '#/x/'])}" for _ in range(400)]
-    urls += [None, "", "no scheme.com/", "http://b.com/x/?u=http://net/y"]
+    urls += [None, "", "no scheme.com/", "http://b.com/x/?u=http://net/y", "a\nhttp://b.com/x/1\n2"]
     for r in url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect():
         rest = (urls[r.page_id] or "").partition("://")[2]
         host = rest.split("/")[0].split("?")[0].split("#")[0]
