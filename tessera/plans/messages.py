@@ -13,7 +13,7 @@ from tessera.functions.requests import decode_requests, encode_request_value
 from tessera.functions.text import space_tokens
 from tessera.functions.traces import classify_envelopes, decimal_id, envelopes
 from tessera.operators.relational import with_row_index
-from tessera.session import bounded_broadcast, read_table, work_dir
+from tessera.session import bounded_broadcast, input_bytes, read_table, work_dir
 from tessera.streaming.ingest import merge_new_keys
 from tessera.streaming.panes import fold_tumbling, read_panes, run_pane_stream
 from tessera.streaming.runner import folder_stream, run_append, run_batches, stream_paths, table_stream
@@ -37,12 +37,14 @@ def _records(spark: SparkSession, tables_dir: str, topic: str | None = None) ->
     return df.dropDuplicates(RECORD_KEY)
 
 
-def replay_events_as_messages(spark: SparkSession, tables_dir: str, files: int = 4):
+def replay_events_as_messages(spark: SparkSession, tables_dir: str, file_bytes: int = 64 << 20):
     """Stage ``events`` as broker messages in time order: key = user, value = type.
 
     Offsets number the events by time, then id, then type, so events that share an id stay apart.
+    Files hold about ``file_bytes`` of events each, and there are four at least, so that the stream has several batches.
     Returns the staging folder and the message schema, ready for a file stream.
     """
+    files = max(4, input_bytes(spark, [f"{tables_dir}/events.parquet"]) // file_bytes)
     events = read_table(spark, tables_dir, "events").where(
         F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("event_type").isNotNull()
     )

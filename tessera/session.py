@@ -67,6 +67,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Size of files and folders, read from the file system (no Spark job)."""
+    total = 0
+    for p in paths:
+        path = spark._jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        total += fs.getContentSummary(path).getLength() if fs.exists(path) else 0
+    return total
+
+
 def size_shuffle_partitions(spark: SparkSession, paths: list[str], target_bytes: int = 128 * 1024 * 1024,
                             minimum: int = 8) -> int:
     """Set ``spark.sql.shuffle.partitions`` so each shuffle partition holds about ``target_bytes`` of input.
@@ -75,15 +85,7 @@ def size_shuffle_partitions(spark: SparkSession, paths: list[str], target_bytes:
     coalesces small partitions and splits skewed ones at run time; this sets
     the starting width so that wide jobs over large inputs do not spill.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hp.getFileSystem(conf)
-        if fs.exists(hp):
-            total += fs.getContentSummary(hp).getLength()
-    width = max(minimum, -(-total // target_bytes))
+    width = max(minimum, -(-input_bytes(spark, paths) // target_bytes))
     spark.conf.set("spark.sql.shuffle.partitions", str(width))
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
