@@ -168,6 +168,33 @@ def visit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).drop("_visit")
 
 
+# Clicks and purchases count for a user's first view of a day up to this many hours later.
+FUNNEL_HOURS = 24
+
+
+def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, users who viewed something, those who then clicked, and those who then bought, each within 24 hours.
+
+    A step is looked up under its user and day: an event can only serve entries of its own date and of the one before, so it is
+    joined under these two and no user's whole history comes together.
+    """
+    events = read_table(spark, tables_dir, "events").select("user_id", F.col("ts").cast("timestamp").alias("at"), "event_type").where(
+        F.col("user_id").isNotNull() & F.col("at").isNotNull())
+    of = lambda kind: events.where(F.col("event_type") == kind)
+    entries = of("view").groupBy("user_id", F.to_date("at").alias("day")).agg(F.min("at").alias("entry"))
+
+    def first_after(reached: DataFrame, kind: str, step: str, name: str) -> DataFrame:
+        """Add ``name``, the earliest event of ``kind`` after ``step`` that is still in time."""
+        served = of(kind).select("user_id", "at", F.explode(F.array(F.to_date("at"), F.date_sub(F.to_date("at"), 1))).alias("day"))
+        in_time = (F.col("at") > F.col(step)) & (F.col("at") <= F.col("entry") + F.expr(f"INTERVAL {FUNNEL_HOURS} HOURS"))
+        found = reached.join(served, ["user_id", "day"]).where(in_time).groupBy("user_id", "day").agg(F.min("at").alias(name))
+        return reached.join(found, ["user_id", "day"], "left")
+
+    # The earliest click leaves the most time to buy, so no later one has to be tried.
+    reached = first_after(first_after(entries, "click", "entry", "click"), "purchase", "click", "purchase")
+    return reached.groupBy("day").agg(F.count("entry").alias("viewers"), F.count("click").alias("clickers"), F.count("purchase").alias("buyers"))
+
+
 # Views arriving more than this many seconds after they happened count as late.
 LATE_AFTER_S = 30
 
@@ -346,3 +373,12 @@ SELECT user_id, min(view_ts) AS session_start, max(view_ts) AS session_end, coun
        first(url ORDER BY view_ts, view_id) AS entry_url, last(url ORDER BY view_ts, view_id) AS exit_url
 FROM s GROUP BY user_id, visit
 """
+
+PURCHASE_FUNNEL_SQL = """
+WITH e AS (SELECT user_id, ts, event_type FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+n AS (SELECT user_id, ts::DATE AS day, min(ts) AS entry FROM e WHERE event_type = 'view' GROUP BY ALL),
+f AS (SELECT day, EXISTS (FROM e c WHERE c.user_id = n.user_id AND c.event_type = 'click' AND c.ts > entry AND c.ts <= entry + INTERVAL 24 HOUR) AS clicked,
+             EXISTS (FROM e c JOIN e p ON p.user_id = c.user_id AND p.ts > c.ts WHERE c.user_id = n.user_id AND c.event_type = 'click'
+                     AND p.event_type = 'purchase' AND c.ts > entry AND p.ts <= entry + INTERVAL 24 HOUR) AS bought FROM n)
+SELECT day, count(*) AS viewers, count(*) FILTER (WHERE clicked) AS clickers, count(*) FILTER (WHERE bought) AS buyers FROM f GROUP BY day
+"""

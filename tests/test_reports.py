@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import cells as C
 from tessera.operators import sampling as S
-from tessera.plans import cells, messages, relational
+from tessera.plans import cells, clicks, messages, relational
 from tessera.session import work_dir
 
 
@@ -77,3 +77,8 @@ def test_replacement_report_keeps_its_bounds(spark, tables):
         assert r.exact_n == -(-r.total // 10) and abs(r.approx_n - r.total / 10) <= 5 * math.sqrt(r.total / 10) + 2
         assert abs(r.exact_rows - r.total * (1 - (1 - 1 / r.total) ** r.exact_n)) <= 0.4 * math.sqrt(r.total) + 2
     assert all(abs(sum(r[c] for r in report) - 1) < 1e-9 for c in ("share", "approx_share", "exact_share"))
+
+
+def test_purchase_funnel_matches_sql(spark, tables, duck):
+    expected = {(str(day)[:10], *counts) for day, *counts in duck.execute(clicks.PURCHASE_FUNNEL_SQL).fetchall()}
+    assert {(str(r.day), r.viewers, r.clickers, r.buyers) for r in clicks.purchase_funnel(spark, tables).collect()} == expected
