@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.staging import stored
 from tessera.llm.text_arrays import slices
 from tessera.operators.graph import connected_components
 
@@ -107,7 +108,7 @@ def group_documents(prints: DataFrame) -> DataFrame:
     over links, and the smallest document id among them, which is null if none has an id.
     """
     distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    component = connected_components(fingerprint_links(distinct))
+    component = connected_components(stored(fingerprint_links(distinct), "fingerprint-links"))
     groups = distinct.join(component.withColumnRenamed("vertex", "bits"), "bits", "left").withColumn("component", F.coalesce("component", "bits"))
     smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return prints.join(groups.join(smallest, "component").select("bits", "component", "component_id"), "bits")
