@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.text_arrays import RunHasher, Texts, slices
 
-# Template tokens compared at once, and the fewest consecutive ones that make a match.
+# Template tokens compared at once, and the fewest consecutive ones that make a match with part of a question.
 WINDOW = 8
 MIN_TOKENS = 13
 # Characters of benchmark text that every task holds at a time; a larger benchmark takes more passes.
@@ -68,12 +68,14 @@ class Templates:
         tokens = np.where(after_number & np.isin(values, UNIT_VALUES), UNIT, tokens)
         return Templates(np.where(number, NUMBER, tokens), of, values)
 
-    def windows(self) -> tuple[np.ndarray, np.ndarray]:
-        """Start and hash of each window inside one text with more words than placeholders."""
-        n = max(len(self.tokens) - WINDOW + 1, 0)
-        slots = np.concatenate(([0], np.cumsum(self.tokens <= UNIT)))
-        good = (self.text[:n] == self.text[WINDOW - 1 :][:n]) & (2 * (slots[WINDOW : WINDOW + n] - slots[:n]) < WINDOW)
-        return np.flatnonzero(good), RunHasher(self.tokens).windows(WINDOW)[:n][good] if n else np.zeros(0, np.uint64)
+    def windows(self, length: int, exact: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Start and hash of each window inside one text: of its values, or of its template if words outnumber placeholders."""
+        n = max(len(self.tokens) - length + 1, 0)
+        good = self.text[:n] == self.text[length - 1 :][:n]
+        if not exact:
+            slots = np.concatenate(([0], np.cumsum(self.tokens <= UNIT)))
+            good &= 2 * (slots[length : length + n] - slots[:n]) < length
+        return np.flatnonzero(good), RunHasher(self.values if exact else self.tokens).windows(length)[:n][good]
 
 
 def _unit_values() -> np.ndarray:
@@ -89,39 +91,75 @@ def consistent(asked: np.ndarray, found: np.ndarray) -> bool:
     return len(set(zip(asked.tolist(), found.tolist(), strict=True))) == len(set(asked.tolist())) == len(set(found.tolist()))
 
 
-def matches(docs: Templates, asked: Templates) -> Iterator[tuple[int, int, int, int]]:
-    """Document, question, tokens in matching runs of at least ``MIN_TOKENS``, and how many of their slots differ."""
-    at, hashes = asked.windows()
-    order = np.argsort(hashes, kind="stable")
-    at, hashes = at[order], hashes[order]
-    starts, probes = docs.windows()
-    low, high = np.searchsorted(hashes, probes), np.searchsorted(hashes, probes, side="right")
-    hit = np.flatnonzero(high > low)
-    # Every pair of equal windows; consecutive ones on one diagonal are one run.
-    doc_at = np.repeat(starts[hit], high[hit] - low[hit])
-    question_at = at[np.concatenate([np.arange(a, b) for a, b in zip(low[hit], high[hit], strict=True)])] if len(hit) else np.zeros(0, np.int64)
-    order = np.lexsort((doc_at, question_at - doc_at))
-    doc_at, question_at = doc_at[order], question_at[order]
-    same = (np.diff(question_at - doc_at) == 0) & (np.diff(doc_at) <= WINDOW) & (np.diff(docs.text[doc_at]) == 0) & (np.diff(asked.text[question_at]) == 0)
-    bounds = np.flatnonzero(np.concatenate(([True], ~same, [True]))) if len(doc_at) else []
-    found: dict[tuple[int, int], tuple[int, int]] = {}
-    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-        d, q, size = doc_at[a], question_at[a], doc_at[b - 1] - doc_at[a] + WINDOW
-        slots = docs.tokens[d : d + size] <= UNIT
-        ours, theirs = docs.values[d : d + size][slots], asked.values[q : q + size][slots]
-        if size >= MIN_TOKENS and consistent(theirs, ours):
-            pair = int(docs.text[d]), int(asked.text[q])
-            tokens, changed = found.get(pair, (0, 0))
-            found[pair] = tokens + int(size), changed + int((ours != theirs).sum())
-    return ((*pair, *sums) for pair, sums in found.items())
+@dataclass(frozen=True)
+class Questions:
+    """Benchmark questions with their windows in order of hash: long questions by template and by value, short ones whole."""
+
+    templates: Templates
+    sizes: np.ndarray
+    windows: list[tuple[int, bool, np.ndarray, np.ndarray]]
+
+    @staticmethod
+    def of(column: pa.Array) -> Questions:
+        asked = Templates.of(column)
+        sizes = np.bincount(asked.text, minlength=len(column))
+        short = np.unique(sizes[(sizes > 0) & (sizes < MIN_TOKENS)]).tolist()
+        indexed = []
+        for length, exact, of_size in [(WINDOW, False, None), (WINDOW, True, None), *((n, True, n) for n in short)]:
+            at, hashes = asked.windows(length, exact)
+            size = sizes[asked.text[at]]
+            wanted = np.flatnonzero(size >= MIN_TOKENS if of_size is None else size == of_size)
+            order = wanted[np.argsort(hashes[wanted], kind="stable")]
+            indexed.append((length, exact, at[order], hashes[order]))
+        return Questions(asked, sizes, indexed)
+
+    def runs(self, docs: Templates) -> Iterator[tuple[int, int, int]]:
+        """First token in the document and in the question, and length, of each stretch of equal windows."""
+        found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        for length, exact, at, hashes in self.windows:
+            starts, probes = docs.windows(length, exact)
+            low, high = np.searchsorted(hashes, probes), np.searchsorted(hashes, probes, side="right")
+            hit = np.flatnonzero(high > low)
+            if len(hit):
+                pairs = np.concatenate([np.arange(a, b) for a, b in zip(low[hit], high[hit], strict=True)])
+                # A short question is one window, so it does not run on into another.
+                whole = self.sizes[self.templates.text[at[0]]] < MIN_TOKENS
+                found.setdefault(length if whole else 0, []).append((np.repeat(starts[hit], high[hit] - low[hit]), at[pairs]))
+        for size, parts in found.items():
+            doc_at, question_at = (np.concatenate(x) for x in zip(*parts, strict=True))
+            if size:
+                yield from ((int(d), int(q), size) for d, q in zip(doc_at, question_at, strict=True))
+                continue
+            # Consecutive windows on one diagonal are one run.
+            order = np.lexsort((doc_at, question_at - doc_at))
+            doc_at, question_at = doc_at[order], question_at[order]
+            same = ((np.diff(question_at - doc_at) == 0) & (np.diff(doc_at) <= WINDOW)
+                    & (np.diff(docs.text[doc_at]) == 0) & (np.diff(self.templates.text[question_at]) == 0))
+            bounds = np.flatnonzero(np.concatenate(([True], ~same, [True])))
+            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                yield int(doc_at[a]), int(question_at[a]), int(doc_at[b - 1] - doc_at[a]) + WINDOW
+
+    def matches(self, docs: Templates) -> Iterator[tuple[int, int, int, int]]:
+        """Document, question, tokens in matching runs that are long enough, and how many of their slots differ."""
+        found: dict[tuple[int, int], tuple[int, int]] = {}
+        for d, q, size in self.runs(docs):
+            pair = int(docs.text[d]), int(self.templates.text[q])
+            ours, theirs = docs.values[d : d + size], self.templates.values[q : q + size]
+            slots = docs.tokens[d : d + size] <= UNIT
+            if size >= min(MIN_TOKENS, self.sizes[pair[1]]) and consistent(theirs[slots], ours[slots]):
+                tokens, changed = found.get(pair, (0, 0))
+                found[pair] = tokens + size, changed + int((ours != theirs).sum())
+        return ((*pair, *sums) for pair, sums in found.items())
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Questions of ``benchmark`` (``item_id``, ``text``) that stand in ``docs`` (``doc_id``, ``text``).
 
     Returns ``doc_id, item_id, n_tokens, n_changed``: matching template tokens, and numbers, names and units
-    among them that differ from the question. Null texts match nothing; questions of fewer than 13 tokens
-    can't be found. Repeated rows give repeated results.
+    among them that differ from the question. A question of fewer than 13 tokens matches where all of it stands
+    word for word, in any case and punctuation; however short it is, so callers may want a least ``n_tokens``.
+    Stretches in which numbers, names and units outnumber other words match by value only. Null and empty texts
+    match nothing. Repeated rows give repeated results.
     """
     questions = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").alias("text"))
     size = questions.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -130,14 +168,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def one_pass(k: int) -> DataFrame:
         held = questions.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).toArrow()
-        templates = Templates.of(held.column("text").combine_chunks()) if held.num_rows else Templates(*(np.zeros(0, np.uint64),) * 3)
-        shared = docs.sparkSession.sparkContext.broadcast((templates, held.column("item_id").to_pylist()))
+        shared = docs.sparkSession.sparkContext.broadcast((Questions.of(held.column("text")), held.column("item_id").to_pylist()))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             asked, items = shared.value
             for batch in slices(batches):
                 ids = batch.column("doc_id").to_pylist()
-                found = [(ids[d], items[q], n, changed) for d, q, n, changed in matches(Templates.of(batch.column("text")), asked)]
+                found = [(ids[d], items[q], n, changed) for d, q, n, changed in asked.matches(Templates.of(batch.column("text")))]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found, strict=True) if found else [[]] * 4)],
                                                  names=["doc_id", "item_id", "n_tokens", "n_changed"])
 

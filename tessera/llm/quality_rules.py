@@ -102,7 +102,10 @@ def word_ids(model_file: str) -> tuple[WordMemo, np.ndarray]:
 
 
 def measure(docs: DataFrame, model_file: str) -> DataFrame:
-    """``docs`` with the measures above for its whole ``text``; every other column is kept."""
+    """``docs`` with the measures above for its whole ``text``, one row for each of its rows.
+
+    Other columns stay, but a column named like a measure gives way to it. A null text measures like an empty one.
+    """
     added = [c.split()[0] for c in MEASURES.split(", ")]
     kept = [c for c in docs.columns if c not in added]
 
@@ -129,7 +132,8 @@ def judge(measured: DataFrame, bands: Bands = Bands()) -> DataFrame:
     """Add ``base_failed`` (under 50 words, or over half the words repeated) and ``kept`` to measured documents.
 
     ``kept`` needs the base rules and the bands of the text's language, or script if ``lang`` is null or
-    absent. Bands come from all documents that pass the base rules. A null or empty text fails.
+    absent. Bands come from all documents that pass the base rules. A null or empty text fails. Earlier columns
+    named ``base_failed`` or ``kept`` give way to these. Repeated rows are judged alike.
     ``measured`` is read twice, so it should be stored.
     """
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -146,4 +150,4 @@ def judge(measured: DataFrame, bands: Bands = Bands()) -> DataFrame:
             & (F.col("token_entropy") >= F.col("_token_entropy")[1] - width("token_entropy"))
             & (F.col("fallback_share") <= bands.max_fallback_share))
     joined = judged.join(bounded_broadcast(usual, 10_000), ["_language", "_length"], "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(False)))
-    return joined.select(*measured.columns, "base_failed", "kept")
+    return joined.select(*(f"`{c}`" for c in measured.columns if c not in ("base_failed", "kept")), "base_failed", "kept")

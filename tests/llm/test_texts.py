@@ -1,3 +1,4 @@
+import itertools
 import math
 import os
 import random
@@ -55,6 +56,14 @@ def test_quality_measures_match_brute_force(spark):
             len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(again))
 
 
+def test_verdicts_follow_the_base_rules(spark):
+    docs = documents(spark).withColumns({"kept": F.lit("mine"), "n_words": F.lit(-1), "base_failed": F.lit(None)})
+    judged = quality_rules.judge(quality_rules.measure(docs, PIECES).persist())
+    assert judged.columns == list(dict.fromkeys(judged.columns)) and judged.count() == docs.count()
+    for r in judged.collect():
+        assert r.base_failed == (r.n_words < 50 or 100 * r.n_repeat_words > 50 * r.n_words) and not (r.base_failed and r.kept)
+
+
 def test_filler_is_rejected_and_prose_kept(spark):
     rng = random.Random(3)
     rows = [(i, prose(rng, rng.randint(60, 600)), "en") for i in range(99)] + [(100, "".join(rng.choice("0123456789abcdef") for _ in range(900)).replace("0", " "), "en")]
@@ -96,6 +105,30 @@ def test_reparameterised_questions_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 9), (5, 9)}
 
 
+def test_short_and_number_heavy_questions_are_found(spark):
+    numbers = "Add 3 14 15 92 65 35 89 79 32 38 46 26 43 and 38"
+    asked = [(1, "Which river crosses Vienna?"), (2, "Name the largest moon of the planet Saturn, please"), (3, numbers), (4, ""), (5, None), (1, "Which river crosses Vienna?")]
+    rows = [(1, "Well: which river crosses Vienna? And which river crosses Vienna twice"), (2, "which river crosses Vie nna"), (3, "name the largest moon of the planet Saturn please"),
+            (4, "name the largest moon of the planet Jupiter please"), (5, f"x {numbers} y"), (6, numbers.replace("92", "93")), (7, ""), (8, None), (None, "Which river crosses Vienna"), (3, "no")]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(asked, "item_id long, text string"))
+    assert Counter(map(tuple, found.collect())) == Counter({(1, 1, 8, 0): 2, (None, 1, 4, 0): 2, (3, 2, 9, 0): 1, (5, 3, 16, 0): 1})
+
+
+def test_word_for_word_runs_match_brute_force(spark):
+    rng = random.Random(11)
+    asked = [" ".join(rng.choice("abcde") for _ in range(rng.randint(1, 30))) for _ in range(30)]
+    texts = [" ".join(rng.choice("abcde") for _ in range(rng.randint(0, 9)))
+             + f" {rng.choice(asked)} " + " ".join(rng.choice("abcde") for _ in range(9)) for _ in range(60)] + ["a b " * 3000]
+    expected = set()
+    for (d, text), (q, question) in itertools.product(enumerate(texts), enumerate(asked)):
+        size, words = min(13, len(question.split())), question.split()
+        if any(f" {' '.join(words[i : i + size])} " in f" {' '.join(text.split())} " for i in range(len(words) - size + 1)):
+            expected.add((d, q))
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(list(enumerate(asked)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+    assert decontamination.find_leaks(found.limit(0).withColumn("text", F.lit("")), found.limit(0).withColumn("text", F.lit(""))).count() == 0
+
+
 def test_lattice_sums_over_all_cuts():
     lattice = subword_lattice.Lattice.ranked(PIECES, 0.01)
     chance = dict(zip(lattice.hashes.tolist(), np.exp(lattice.scores), strict=True))
