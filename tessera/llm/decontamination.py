@@ -113,43 +113,39 @@ class Questions:
             indexed.append((length, exact, at[order], hashes[order]))
         return Questions(asked, sizes, indexed)
 
-    def runs(self, docs: Templates) -> Iterator[tuple[int, int, int]]:
-        """First token in the document and in the question, and length, of each stretch of equal windows."""
-        found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+    def runs(self, docs: Templates) -> Iterator[tuple[bool, int, int, int]]:
+        """By value or by template; first token in the document and in the question; length of each stretch of equal windows."""
         for length, exact, at, hashes in self.windows:
             starts, probes = docs.windows(length, exact)
             low, high = np.searchsorted(hashes, probes), np.searchsorted(hashes, probes, side="right")
             hit = np.flatnonzero(high > low)
-            if len(hit):
-                pairs = np.concatenate([np.arange(a, b) for a, b in zip(low[hit], high[hit], strict=True)])
-                # A short question is one window, so it does not run on into another.
-                whole = self.sizes[self.templates.text[at[0]]] < MIN_TOKENS
-                found.setdefault(length if whole else 0, []).append((np.repeat(starts[hit], high[hit] - low[hit]), at[pairs]))
-        for size, parts in found.items():
-            doc_at, question_at = (np.concatenate(x) for x in zip(*parts, strict=True))
-            if size:
-                yield from ((int(d), int(q), size) for d, q in zip(doc_at, question_at, strict=True))
+            if not len(hit):
                 continue
-            # Consecutive windows on one diagonal are one run.
+            doc_at = np.repeat(starts[hit], high[hit] - low[hit])
+            question_at = at[np.concatenate([np.arange(a, b) for a, b in zip(low[hit], high[hit], strict=True)])]
+            # Consecutive windows on one diagonal are one run; a window that is a whole question stands alone.
             order = np.lexsort((doc_at, question_at - doc_at))
             doc_at, question_at = doc_at[order], question_at[order]
-            same = ((np.diff(question_at - doc_at) == 0) & (np.diff(doc_at) <= WINDOW)
+            same = ((np.diff(question_at - doc_at) == 0) & (np.diff(doc_at) <= length)
                     & (np.diff(docs.text[doc_at]) == 0) & (np.diff(self.templates.text[question_at]) == 0))
             bounds = np.flatnonzero(np.concatenate(([True], ~same, [True])))
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-                yield int(doc_at[a]), int(question_at[a]), int(doc_at[b - 1] - doc_at[a]) + WINDOW
+                yield exact, int(doc_at[a]), int(question_at[a]), int(doc_at[b - 1] - doc_at[a]) + length
 
     def matches(self, docs: Templates) -> Iterator[tuple[int, int, int, int]]:
         """Document, question, tokens in matching runs that are long enough, and how many of their slots differ."""
-        found: dict[tuple[int, int], tuple[int, int]] = {}
-        for d, q, size in self.runs(docs):
-            pair = int(docs.text[d]), int(self.templates.text[q])
-            ours, theirs = docs.values[d : d + size], self.templates.values[q : q + size]
+        sums: dict[tuple[int, int, bool], tuple[int, int]] = {}
+        for exact, d, q, size in self.runs(docs):
+            key = int(docs.text[d]), int(self.templates.text[q]), exact
             slots = docs.tokens[d : d + size] <= UNIT
-            if size >= min(MIN_TOKENS, self.sizes[pair[1]]) and consistent(theirs[slots], ours[slots]):
-                tokens, changed = found.get(pair, (0, 0))
-                found[pair] = tokens + size, changed + int((ours != theirs).sum())
-        return ((*pair, *sums) for pair, sums in found.items())
+            ours, theirs = docs.values[d : d + size][slots], self.templates.values[q : q + size][slots]
+            if size >= min(MIN_TOKENS, self.sizes[key[1]]) and consistent(theirs, ours):
+                tokens, unchanged = sums.get(key, (0, 0))
+                sums[key] = tokens + size, unchanged - int((ours != theirs).sum())
+        best: dict[tuple[int, int], tuple[int, int]] = {}
+        for (text, question, _), found in sums.items():
+            best[text, question] = max(found, best.get((text, question), found))
+        return ((*pair, tokens, -unchanged) for pair, (tokens, unchanged) in best.items())
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -158,8 +154,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``doc_id, item_id, n_tokens, n_changed``: matching template tokens, and numbers, names and units
     among them that differ from the question. A question of fewer than 13 tokens matches where all of it stands
     word for word, in any case and punctuation; however short it is, so callers may want a least ``n_tokens``.
-    Stretches in which numbers, names and units outnumber other words match by value only. Null and empty texts
-    match nothing. Repeated rows give repeated results.
+    Windows in which numbers, names and units outnumber other words match by value only. Of matches by template and
+    by value, the longer counts. Null and empty texts match nothing. Repeated rows give repeated results.
     """
     questions = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").alias("text"))
     size = questions.agg(F.sum(F.octet_length("text"))).first()[0] or 0
