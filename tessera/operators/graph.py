@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, work_dir
 
 # Rounds between lineage cuts; rounds in between are persisted (memory, spilling to disk).
 CHECKPOINT_EVERY = 3
@@ -193,18 +193,26 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
 
 
 def transitive_closure(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """All (src, dst) joined by a directed path; only the new frontier is extended each round."""
-    base = edges.select("src", "dst").distinct().repartition("src").persist()
-    closure = cut_lineage(base)
-    frontier = closure
+    """All (src, dst) joined by a directed path.
+
+    Each round extends only the pairs that the last one found, and writes only those that are new.
+    """
+    spark, parts = edges.sparkSession, []
+    base = edges.select("src", "dst").distinct()
+
+    def read(*paths: str) -> DataFrame:
+        return spark.read.schema(base.schema).parquet(*paths)
+
+    def keep(pairs: DataFrame) -> DataFrame:
+        parts.append(work_dir(spark, "closure"))
+        pairs.write.parquet(parts[-1])
+        return read(parts[-1])
+
+    links = frontier = keep(base)
     for _ in range(max_rounds):
-        step = frontier.select(F.col("src").alias("s"), F.col("dst").alias("m")).join(
-            base.select(F.col("src").alias("m"), F.col("dst").alias("d")), "m").select(
-            F.col("s").alias("src"), F.col("d").alias("dst")).distinct()
-        fresh = cut_lineage(step.join(closure, ["src", "dst"], "left_anti"))
-        if fresh.isEmpty():
-            base.unpersist()
-            return closure
-        closure = cut_lineage(closure.unionByName(fresh))
-        frontier = fresh
+        known = read(*parts)
+        step = frontier.select("src", F.col("dst").alias("via")).join(links.select(F.col("src").alias("via"), "dst"), "via").select("src", "dst").distinct()
+        frontier = keep(step.join(known, ["src", "dst"], "left_anti"))
+        if frontier.isEmpty():
+            return known
     raise RoundLimitExceeded(f"closure did not reach a fixed point in {max_rounds} rounds")
