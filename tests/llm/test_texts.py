@@ -2,6 +2,8 @@ import itertools
 import math
 import os
 import random
+import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tessera.llm import decontamination, language_id, packing, quality_rules, subword_lattice, token_counts, url_filter
+from tessera.llm import decontamination, jobs, language_id, packing, quality_rules, subword_lattice, token_counts, url_filter
 from tests.llm.rows import SCHEMA, documents, prose
 
+WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 PIECES = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 WORD_BPE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -147,7 +150,36 @@ def test_lattice_sums_over_all_cuts():
     assert expected.sum() > 0
 
 
-def test_empty_tables(spark):
+def test_likelihoods_match_brute_force(spark, tmp_path):
+    docs = documents(spark).unionByName(spark.createDataFrame([(91, "New Word"), (92, "NEW"), (93, "word")], "doc_id long, text string"), allowMissingColumns=True)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = [(r.doc_id, [*WORDS.findall("".join(c.lower() if c.isascii() else c for c in r.text or "")), None]) for r in docs.collect()]
+    held_out = lambda i: i is not None and zlib.crc32(str(i).encode()) % 10 == 0
+    count = Counter(w for i, words in rows if i is not None and not held_out(i) for w in words)
+    total, floor = sum(count.values()), sum(count.values()) + 0.1 * (len(count) + 1)
+    expected = Counter((i, held_out(i), len(words), sum(count[w] > 0 for w in words), total,
+                        round(sum(math.log10((count[w] + 0.1) / floor) for w in words), 3)) for i, words in rows)
+    found = jobs.document_likelihoods(spark, str(tmp_path)).collect()
+    assert Counter((r.doc_id, r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 3)) for r in found) == expected
+    # A text's score is that of its words and its end.
+    score = {r.doc_id: r.score for r in found}
+    empty = next(r.score for r in found if r.n_tokens == 1)
+    assert all(r.score <= empty < 0 for r in found)
+    assert math.isclose(score[91] - empty, score[92] + score[93] - 2 * empty)
+
+
+def test_languages_are_judged_on_held_out_documents(spark, tmp_path):
+    documents(spark).write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.document_languages(spark, str(tmp_path)).collect()
+    assert Counter(r.doc_id for r in found) == Counter(r.doc_id for r in documents(spark).collect())
+    for r in found:
+        assert r.held_out == (r.doc_id is not None and zlib.crc32(str(r.doc_id).encode()) % 3 == 1)
+        assert r.lang_pred in ("en", "fr", "und") and 0 <= r.score <= 1
+
+
+def test_empty_tables(spark, tmp_path):
+    spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    assert jobs.document_likelihoods(spark, str(tmp_path)).count() == jobs.document_languages(spark, str(tmp_path)).count() == 0
     none = spark.createDataFrame([], SCHEMA)
     assert token_counts.count_tokens(none, PIECES).count() == packing.pack_documents(none, WORD_BPE).count() == 0
     assert quality_rules.judge(quality_rules.measure(none, PIECES)).count() == 0
