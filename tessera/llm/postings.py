@@ -86,16 +86,31 @@ def to_batch(rows: list[dict]) -> pa.RecordBatch:
 
 
 def unpacked(rows: pa.Table, hash_type: str = "<u8") -> Postings:
-    """All entries of the given rows together."""
-    parts = [np.zeros((4, 0), np.int64)]
-    for row in rows.to_pylist():
-        sizes = from_steps(row["owner_sizes"], np.ones(len(row["owner_keys"]) // 8, np.int64))
-        positions = from_steps(row["positions"], sizes)
-        hashes = np.frombuffer(row["hashes"], hash_type).astype(np.uint64).view(np.int64) if row["hashes"] else np.zeros(len(positions), np.int64)
-        ids = np.frombuffer(row["owner_ids"], np.int64) if row["owner_ids"] else np.zeros(len(sizes), np.int64)
-        parts.append(np.stack([np.repeat(np.frombuffer(row["owner_keys"], np.int64), sizes), np.repeat(ids, sizes), positions, hashes]))
-    keys, ids, positions, hashes = np.concatenate(parts, axis=1)
-    return Postings(keys, ids, positions, hashes.view(np.uint64))
+    """All entries of the given rows together.
+
+    Columns are joined one after the other, so that one of them at most is held twice.
+    """
+    keys, ids, positions, hashes = [], [], [], []
+    for row in (row for batch in rows.to_batches(max_chunksize=16) for row in batch.to_pylist()):
+        owners = np.frombuffer(row["owner_keys"], np.int64)
+        sizes = from_steps(row["owner_sizes"], np.ones(len(owners), np.int64))
+        positions.append(from_steps(row["positions"], sizes))
+        keys.append(np.repeat(owners, sizes))
+        ids.append(np.repeat(np.frombuffer(row["owner_ids"], np.int64), sizes) if row["owner_ids"] else None)
+        hashes.append(np.frombuffer(row["hashes"], hash_type) if row["hashes"] else None)
+
+    def joined(parts: list[np.ndarray | None], dtype: type) -> np.ndarray:
+        """All parts; None stands for zeros."""
+        out, at = np.zeros(total, dtype), 0
+        for i, size in enumerate(lengths):
+            if parts[i] is not None:
+                out[at : at + size] = parts[i]
+            parts[i], at = None, at + size
+        return out
+
+    lengths = [len(p) for p in positions]
+    total = sum(lengths)
+    return Postings(joined(keys, np.int64), joined(ids, np.int64), joined(positions, np.int64), joined(hashes, np.uint64))
 
 
 def split(rows: pa.Table, hash_type: str = "<u8") -> tuple[Postings, Postings]:
