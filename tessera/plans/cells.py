@@ -193,7 +193,7 @@ def cell_table_create(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def request_ingest_cells(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                         source: DataFrame | None = None, every: str = "2 seconds", files_per_batch: int = 1) -> DataFrame:
+                         source: DataFrame | None = None, every: str = "2 seconds", files_per_batch: int | None = None) -> DataFrame:
     """Stream ``req-log`` records into a keyed cell table, exactly once per record.
 
     A later run on the same ``state_dir`` goes on where the last one stopped. The table is read until

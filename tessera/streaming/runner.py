@@ -17,14 +17,20 @@ from tessera.session import read_table, work_dir
 from tessera.streaming.state import first_deliveries
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1) -> DataFrame:
+# Size of the files that a table's stream takes into one micro-batch.
+BATCH_BYTES = 1 << 30
+
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``, one file or a folder of part files, as a stream.
 
     The schema is taken from a file footer once (never inferred from rows), and
-    new files of the table are picked up as later batches.
+    new files of the table are picked up as later batches. A batch takes files up to ``BATCH_BYTES``, so the number of
+    batches follows the table's size and not its number of files; ``max_files`` sets a number of files instead.
     """
     table = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    stream = spark.readStream.schema(read_table(spark, tables_dir, name).schema).option("maxFilesPerTrigger", max_files)
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files is None else ("maxFilesPerTrigger", max_files)
+    stream = spark.readStream.schema(read_table(spark, tables_dir, name).schema).option(*limit)
     path = spark._jvm.org.apache.hadoop.fs.Path(table)
     if path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(path).isDirectory():
         return stream.parquet(table)
