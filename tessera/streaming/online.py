@@ -1,72 +1,114 @@
-"""Online learners fed by a stream: weights or centres carried from batch to batch.
+"""Online learners fed by a stream: weights or centres carried from step to step.
 
-Model state is stored per micro-batch id in a small table. A batch reads the
-state of the newest earlier batch, so a replayed batch starts from exactly the
-state it started from before and is never learned twice.
+A step learns from the next hundred rows or so. Steps depend on each other, so they run in order; a micro-batch holds
+many of them, and one bounded task learns them all. The state after each step is stored under its micro-batch. A batch
+starts from the newest state of an earlier one, so a replayed batch is never learned twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.models import dot, sum_vector
+from tessera.operators.relational import with_row_index
+from tessera.session import work_dir
+from tessera.streaming.runner import folder_stream, run_batches, stage_batches
+
+STATE = "step long, w array<double>"
 
 
-def _latest(spark: SparkSession, state_path: str, before: int) -> list[float]:
+def _latest(spark: SparkSession, state_path: str, before: int) -> tuple[int, list[float]]:
+    """The newest step stored before a micro-batch, with its state."""
     state = spark.read.parquet(state_path).where(F.col("batch_id") < before)
-    last = state.agg(F.max("batch_id")).first()[0]
-    return list(state.where(F.col("batch_id") == last).first()["w"])
+    last = state.agg(F.max_by(F.struct("step", "w"), F.struct("batch_id", "step"))).first()[0]
+    return last["step"], list(last["w"])
+
+
+def init_state(spark: SparkSession, state_path: str, values: list[float]) -> None:
+    """Store the state before the first step."""
+    spark.createDataFrame([(-1, values)], STATE).write.parquet(f"{state_path}/batch_id=-1")
+
+
+def final_state(spark: SparkSession, state_path: str) -> list[float]:
+    """The state after the newest step."""
+    return _latest(spark, state_path, 1 << 62)[1]
+
+
+def gradient_step(loss: str, rate: float = 1.0, iterations: int = 50) -> Callable:
+    """Gradient descent on one step's rows from the weights before it (mean gradients, ``squared`` or ``logistic`` loss)."""
+
+    def learn(w: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        for _ in range(iterations):
+            margin = x @ w
+            with np.errstate(over="ignore"):
+                found = margin if loss == "squared" else 1.0 / (1.0 + np.exp(-margin))
+            w = w - rate * (x.T @ (found - y)) / len(x)
+        return w
+
+    return learn
+
+
+def centre_step(k: int, width: int) -> Callable:
+    """Move ``k`` centres to the weighted mean of old centres and newly assigned points; see :func:`centres_of`."""
+
+    def learn(w: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        state = w.reshape(k, width + 1).copy()
+        apart = ((x[:, None, :] - state[None, :, :width]) ** 2).sum(axis=2)
+        nearest = np.where(np.isnan(apart), np.inf, apart).argmin(axis=1)
+        for j in np.unique(nearest):
+            points = x[nearest == j]
+            total = state[j, width] + len(points)
+            state[j, :width] = (state[j, width] * state[j, :width] + points.sum(axis=0)) / total
+            state[j, width] = total
+        return state.ravel()
+
+    return learn
+
+
+def centres_of(values: list[float], width: int) -> list[list[float]]:
+    """Centres held in a state of :func:`centre_step`, which keeps each centre's weight behind its slots."""
+    return [values[i:i + width] for i in range(0, len(values), width + 1)]
+
+
+def learn_batch(batch: DataFrame, batch_id: int, state_path: str, learn: Callable) -> None:
+    """Go on from the stored state through the batch's steps, in order, and store the state after each of them."""
+    _, start = _latest(batch.sparkSession, state_path, batch_id)
 
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = list(parts)
+        if not sum(p.num_rows for p in parts):
+            return
+        rows = pa.Table.from_batches(parts).combine_chunks()
+        steps, y = rows["_step"].to_numpy(), rows["y"].to_numpy()
+        x = rows["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(y), -1)
+        w, states = np.array(start), []
+        numbers, firsts = np.unique(steps, return_index=True)
+        for a, b in zip(firsts, [*firsts[1:], len(y)]):
+            w = learn(w, x[a:b], y[a:b])
+            states.append(w.tolist())
+        yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(states, pa.list_(pa.float64()))], ["step", "w"])
 
-def init_weights(spark: SparkSession, state_path: str, width: int) -> None:
-    """Store zero weights as the state before the first batch."""
-    spark.createDataFrame([([0.0] * width,)], "w array<double>").write.parquet(f"{state_path}/batch_id=-1")
+    ordered = batch.select("_row", "_step", "x", "y").repartition(1).sortWithinPartitions("_row")
+    ordered.mapInArrow(run, STATE).write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
 
 
-def _squared_loss_steps(batch: DataFrame, w: list[float], width: int, step: float, iterations: int) -> list[float]:
-    """Gradient steps for squared loss from the batch's ``X^T X``, ``X^T y`` and row count (one aggregate).
+def learn_online(rows: DataFrame, order: str, initial: Callable[[DataFrame], list[float]], learn: Callable, name: str,
+                 step_rows: int = 100, batch_rows: int = 50_000) -> list[float]:
+    """Learn from ``rows`` (``x``, ``y``) as a stream in ``order``, ``step_rows`` at a time; returns the final state.
 
-    The mean gradient ``(X^T X w - X^T y) / n`` depends on the rows only through
-    these sums, so the steps equal stepping over the rows themselves.
+    ``initial`` gives the first state from the rows of the first step. A micro-batch has whole steps of about ``batch_rows``.
     """
-    x, y = F.col("x"), F.col("y")
-    aggs = [F.sum(x[i] * x[j]).alias(f"g{i}_{j}") for i in range(width) for j in range(width)]
-    aggs += [F.sum(x[i] * y).alias(f"b{i}") for i in range(width)] + [F.count(F.lit(1)).alias("_n")]
-    row = batch.agg(*aggs).first()
-    n = row["_n"] or 1
-    gram = [[row[f"g{i}_{j}"] or 0.0 for j in range(width)] for i in range(width)]
-    xty = [row[f"b{i}"] or 0.0 for i in range(width)]
-    for _ in range(iterations):
-        grad = [(sum(gram[i][j] * w[j] for j in range(width)) - xty[i]) / n for i in range(width)]
-        w = [wi - step * g for wi, g in zip(w, grad)]
-    return w
-
-
-def sgd_batch_update(batch: DataFrame, batch_id: int, state_path: str, width: int, loss: str,
-                     step: float = 1.0, iterations: int = 50) -> None:
-    """Continue gradient descent on one batch from the previous batch's weights (mean gradients)."""
-    spark = batch.sparkSession
-    w = _latest(spark, state_path, batch_id)
-    if loss == "squared":
-        w = _squared_loss_steps(batch.select("x", "y"), w, width, step, iterations)
-        spark.createDataFrame([(w,)], "w array<double>").write.mode("overwrite").parquet(
-            f"{state_path}/batch_id={batch_id}")
-        return
-    data = batch.select("x", "y").persist()
-    for _ in range(iterations):
-        margin = dot(w)
-        if loss == "squared":
-            err = margin - F.col("y")
-        else:
-            err = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - F.col("y")
-        sums = sum_vector(data, lambda i: err * F.col("x")[i], width)
-        n = sums[-1] or 1
-        w = [wi - step * g / n for wi, g in zip(w, sums[:width])]
-    data.unpersist()
-    spark.createDataFrame([(w,)], "w array<double>").write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
-
-
-def final_weights(spark: SparkSession, state_path: str) -> list[float]:
-    """Weights after the newest batch."""
-    return _latest(spark, state_path, 1 << 62)
+    spark, base = rows.sparkSession, work_dir(rows.sparkSession, name)
+    steps = with_row_index(rows.select(order, "x", "y"), [F.col(order)], name="_row").withColumn("_step", F.floor(F.col("_row") / step_rows))
+    steps = steps.withColumn("_batch", F.floor(F.col("_step") / max(1, batch_rows // step_rows)))
+    steps.repartition("_batch").write.partitionBy("_batch").parquet(f"{base}/rows")
+    steps = spark.read.parquet(f"{base}/rows")
+    stage_batches(steps, f"{base}/stage", "_batch", ["_row"])
+    init_state(spark, f"{base}/state", initial(steps.where("_batch = 0 AND _step = 0")))
+    run_batches(folder_stream(spark, f"{base}/stage", steps.drop("_batch").schema),
+                lambda batch, batch_id: learn_batch(batch, batch_id, f"{base}/state", learn), f"{base}/checkpoint")
+    return final_state(spark, f"{base}/state")
