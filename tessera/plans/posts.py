@@ -101,14 +101,16 @@ def post_batch_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 RUNNING_SEED = {"the": 1000, "and": 1}
 
 
-def running_totals(words: DataFrame, before: DataFrame, chunk_seconds: int = 60) -> DataFrame:
+# Length of the time chunks that a word's occurrences are numbered in.
+RUNNING_CHUNK_S = 60
+
+
+def running_totals(words: DataFrame, chunks: DataFrame, before: DataFrame) -> DataFrame:
     """Number each word's occurrences in stream order (posted_at, post_id, pos), going on from the totals ``before``.
 
-    A hot word is not ranked in one task: occurrences are cut into time chunks, each chunk's count gets a
-    prefix sum over the (small) per-word chunk table, and occurrences are numbered within their (word, chunk) only.
+    A hot word is not ranked in one task: occurrences are cut into time chunks (``_chunk``), each chunk's count in ``chunks``
+    gets a prefix sum over this (small) per-word table, and occurrences are numbered within their (word, chunk) only.
     """
-    words = words.withColumn("_chunk", tumbling_start("posted_at", chunk_seconds))
-    chunks = words.groupBy("word", "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("word").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = chunks.join(before, "word", "left").select(
         "word", "_chunk", (F.coalesce(F.col("n"), F.lit(0)) + F.coalesce(F.sum("_n").over(earlier), F.lit(0))).alias("_off"))
@@ -129,9 +131,12 @@ def running_word_counts(spark: SparkSession, tables_dir: str, state_dir: str | N
     totals.seed(spark.createDataFrame(list(RUNNING_SEED.items()), "word string, n long"))
 
     def handle(posts: DataFrame, batch_id: int) -> None:
-        words = _words(posts)
-        write_batch_partition(running_totals(words, totals.before(batch_id)), sink, batch_id)
-        totals.add(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), batch_id)
+        words = _words(posts).withColumn("_chunk", tumbling_start("posted_at", RUNNING_CHUNK_S))
+        # Counted once, for the numbering and for the totals.
+        chunks = words.groupBy("word", "_chunk").agg(F.count(F.lit(1)).alias("_n")).persist()
+        write_batch_partition(running_totals(words, chunks, totals.before(batch_id)), sink, batch_id)
+        totals.add(chunks.select("word", F.col("_n").alias("n")), batch_id)
+        chunks.unpersist()
 
     run_distinct_batches(_post_stream(spark, tables_dir), handle, checkpoint, ["post_id"], "posted_at")
     return spark.read.parquet(sink).drop("batch_id")

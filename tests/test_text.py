@@ -24,6 +24,11 @@ def test_space_tokens_follow_java_split(spark):
     assert got == [java_split(t, " ") for t in TEXTS]
 
 
+def test_space_tokens_need_no_regular_expression(spark):
+    df = spark.createDataFrame([("a b ",)], "t string").select(space_tokens("t"))
+    assert "regexp_replace" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_colon_split_drops_trailing_parts(spark):
     cases = ["u:g", ":g", "u:", "u:g:", "u::", "::", "a:b:c"]
     df = spark.createDataFrame([(c,) for c in cases], "t string")
