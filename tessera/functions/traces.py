@@ -23,27 +23,28 @@ def envelopes(records: DataFrame, value: str = "msg_value") -> DataFrame:
 
 
 def classify_envelopes(env: DataFrame) -> DataFrame:
-    """Add ``user_id``, ``item_id`` (text) and ``status``: 'ok', 'malformed' or 'bad_pair'."""
+    """Add ``user_id``, ``item_id`` (text) and ``status``: 'ok', 'malformed' or 'bad_pair'.
+
+    Every step is a column of its own, so that an envelope is parsed and decoded once, however often a later step uses it.
+    """
     # The parser stops after the first value, so whatever follows it is checked apart.
     alone = F.json_array_length(F.concat(F.lit("["), F.col("envelope"), F.lit("]"))) == 1
     parsed = F.when(alone, F.try_parse_json(F.col("envelope")))
-    data_node = F.try_variant_get(parsed, "$.Data", "variant")
-    has_data = F.coalesce(F.schema_of_variant(data_node) == "STRING", F.lit(False))
-    data = F.try_variant_get(parsed, "$.Data", "string")
-    decoded = F.try_url_decode(data)
-    segment = F.try_element_at(F.split(decoded, "=", -1), F.lit(2))
-    parts = split_keep_inner(segment, "[:]")
+    steps = env.withColumn("_node", F.try_variant_get(parsed, "$.Data", "variant"))
+    is_text = F.schema_of_variant("_node") == "STRING"
+    steps = steps.withColumn("_data", F.when(is_text, F.try_variant_get("_node", "$", "string")))
+    steps = steps.withColumn("_segment", F.try_element_at(F.split(F.try_url_decode("_data"), "=", -1), F.lit(2)))
+    steps = steps.withColumn("_parts", split_keep_inner("_segment", "[:]"))
     status = (
-        F.when(~has_data, F.lit("malformed"))
-        .when(decoded.isNull(), F.lit("bad_pair"))
-        .when(F.coalesce(F.size(parts) == 2, F.lit(False)), F.lit("ok"))
+        F.when(F.col("_data").isNull(), F.lit("malformed"))
+        .when(F.coalesce(F.size("_parts") == 2, F.lit(False)), F.lit("ok"))
         .otherwise(F.lit("bad_pair"))
     )
-    return env.withColumn("_parts", parts).withColumn("status", status).select(
+    return steps.withColumn("status", status).select(
         "*",
         F.when(F.col("status") == "ok", F.col("_parts")[0]).alias("user_id"),
         F.when(F.col("status") == "ok", F.col("_parts")[1]).alias("item_id"),
-    ).drop("_parts")
+    ).drop("_node", "_data", "_segment", "_parts")
 
 
 def decimal_id(text) -> F.Column:

@@ -315,7 +315,9 @@ def trace_recommendations(spark: SparkSession, tables_dir: str, state_dir: str |
         live = batch.dropDuplicates(["kafka_partition", "kafka_offset"]).where(
             F.col("msg_value").isNotNull() & (F.col("msg_value") != "")
         )
-        env = classify_envelopes(envelopes(live))
+        rejected = F.when(F.col("status") != "ok", F.col("envelope")).alias("envelope")
+        # Kept for the batch, since both tables below are filled from it; only rejected envelopes keep their text.
+        env = classify_envelopes(envelopes(live)).select(*RECORD_KEY, "pos", "arrival_ts", "user_id", "item_id", "status", rejected).persist()
         bad = env.where(F.col("status") != "ok").select(*RECORD_KEY, "pos", "envelope", "status")
         merge_new_keys(bad, f"{base}/quarantine", ["topic", "kafka_partition", "kafka_offset", "pos"],
                        "kafka_partition", "kafka_offset")
@@ -325,6 +327,7 @@ def trace_recommendations(spark: SparkSession, tables_dir: str, state_dir: str |
         )
         merge_new_keys(out, f"{base}/events", ["kafka_partition", "kafka_offset", "pos"], "kafka_partition",
                        "kafka_offset")
+        env.unpersist()
 
     run_batches(stream, handle, f"{base}/checkpoint", every)
     events = spark.read.parquet(f"{base}/events")

@@ -1,6 +1,7 @@
 from pyspark.ml.feature import NGram, Tokenizer
 
 from tessera.functions.text import bigrams, space_tokens, split_keep_inner, whitespace_tokens, word_char_tokens
+from tessera.functions.traces import classify_envelopes
 from tessera.plans.features import hashed_counts
 
 # Odd texts made up for the tests: separators at the ends, doubled, tabs, accents, empty and null.
@@ -29,6 +30,14 @@ def test_space_tokens_need_no_regular_expression(spark):
     assert "regexp_replace" not in df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_envelopes_are_parsed_once(spark):
+    # An envelope made up for the test.
+    env = spark.createDataFrame([('{"Data": "0%3Du%3A7"}',)], "envelope string").repartition(1)
+    out = classify_envelopes(env).select("status", "user_id", "item_id")
+    assert out.first() == ("ok", "u", "7")
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
 def test_colon_split_drops_trailing_parts(spark):
     cases = ["u:g", ":g", "u:", "u:g:", "u::", "::", "a:b:c"]
     df = spark.createDataFrame([(c,) for c in cases], "t string")
