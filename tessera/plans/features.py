count_vectors: count vocabulary terms per term, not per document and term

Symptom: Learning the vocabulary held and shuffled a row for nearly every word of every text, which spills once a task's share exceeds its memory.
Evidence: Over 0.51 GB of documents the aggregate keyed by document and term took 352 MB in its largest task and wrote 84.0 million rows; 1,582 MB were shuffled in all.
Fix: Terms are grouped once by term alone; the smallest and largest document id show whether a term is in two documents. A higher minimum still counts distinct documents.
Effect: at 1 GB of input CPU 1398 -> 791 s, shuffle 3.18 -> 0.42 GB, spill 2.21 -> 0.00 GB, read 1.94 -> 1.94 GB, longest task 67 -> 37 s, peak JVM execution memory of a task 839 -> 201 MB; at 6 GB of input CPU 7033 -> 4602 s, shuffle 18.88 -> 2.19 GB, spill 13.43 -> 0.00 GB, read 11.78 -> 11.78 GB, longest task 91 -> 68 s, peak JVM execution memory of a task 839 -> 235 MB; with hot keys, at 1 GB of input CPU 323 -> 333 s, shuffle 0.70 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 386 -> 84 MB.

@@ -86,11 +86,22 @@ def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select("doc_id", F.zip_with("counts", idf, lambda c, w: c * w).alias("tfidf"))
 
 
+def term_totals(tokens: DataFrame, min_docs: int) -> DataFrame:
+    """Every term with its ``total`` count and the number of ``docs`` it is in, exact up to ``min_docs``.
+
+    Whether a term is in two documents shows in its smallest and largest ``doc_id``, so each task holds one row per term.
+    Only a higher ``min_docs`` needs a row per document and term.
+    """
+    several = F.when(F.min("doc_id") < F.max("doc_id"), 2).when(F.count("doc_id") > 0, 1).otherwise(0)
+    docs = F.count_distinct("doc_id") if min_docs > 2 else several
+    unnamed = F.max(F.col("doc_id").isNull().cast("long"))  # rows without an id count as one document
+    terms = tokens.select("doc_id", F.explode("tokens").alias("term"))
+    return terms.groupBy("term").agg(F.count(F.lit(1)).alias("total"), (docs + unnamed).alias("docs"))
+
+
 def learn_vocabulary(tokens: DataFrame, size: int, min_docs: int) -> list[str]:
     """The ``size`` most frequent terms seen in at least ``min_docs`` documents, ties by term."""
-    per_doc = tokens.select("doc_id", F.explode("tokens").alias("term")).groupBy("doc_id", "term").agg(
-        F.count(F.lit(1)).alias("c"))
-    terms = per_doc.groupBy("term").agg(F.sum("c").alias("total"), F.count(F.lit(1)).alias("docs"))
+    terms = term_totals(tokens, min_docs)
     top = terms.where(F.col("docs") >= min_docs).orderBy(F.col("total").desc(), F.col("term").asc()).limit(size)
     return [r["term"] for r in top.collect()]
 

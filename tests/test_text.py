@@ -1,8 +1,9 @@
+import pytest
 from pyspark.ml.feature import NGram, Tokenizer
 
 from tessera.functions.text import bigrams, space_tokens, split_keep_inner, whitespace_tokens, word_char_tokens
 from tessera.functions.traces import classify_envelopes
-from tessera.plans.features import hashed_counts
+from tessera.plans.features import hashed_counts, learn_vocabulary, term_totals
 
 # Odd texts made up for the tests: separators at the ends, doubled, tabs, accents, empty and null.
 TEXTS = ["a b", "  a  b  ", "", " ", "x\ty", "Ünïcode Straße", "a\n\nb ", None, "end ", "::"]
@@ -66,6 +67,21 @@ def test_hashed_counts_match_hashing_stage(spark):
     assert ours[0][murmur_slot(b"a", 20)] >= 2
 
 
+@pytest.mark.parametrize(("min_docs", "expected"), [(1, ["a", "x", "b", "c", "d"]), (2, ["a", "b", "c"]), (3, ["a"])])
+def test_vocabulary_counts_documents_by_id(spark, min_docs, expected):
+    # "x" is frequent in one document only, which lies in two rows; rows without an id are one document.
+    rows = [(1, ["a", "x", "x", "b"]), (1, ["x"]), (2, ["a", "b"]), (None, ["a", "d", "c"]), (None, ["d"]), (3, ["c"]), (4, []), (5, None)]
+    tokens = spark.createDataFrame(rows, "doc_id long, tokens array<string>")
+    assert learn_vocabulary(tokens, 5, min_docs) == expected
+    assert learn_vocabulary(tokens.where("doc_id > 3"), 5, min_docs) == []
+
+
+def test_vocabulary_needs_no_row_per_document_and_term(spark):
+    tokens = spark.createDataFrame([(1, ["a"])], "doc_id long, tokens array<string>")
+    plan = term_totals(tokens, 2)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "keys=[doc_id" not in plan
+
+
 def murmur_slot(data: bytes, slots: int) -> int:
     """Standard MurmurHash3 x86 32-bit (seed 42), taken non-negative modulo ``slots``."""
     c1, c2, h = 0xCC9E2D51, 0x1B873593, 42
